@@ -140,3 +140,15 @@ def ab_revenue_by_arm(spark: SparkSession, tables_dir: str, as_of=None) -> DataF
     return ex.ab_revenue_by_arm(load_table(spark, tables_dir, "acquisitions"),
                                 load_table(spark, tables_dir, "payments"),
                                 resolve_as_of(spark, as_of))
+
+
+def filter_by_value(spark: SparkSession, tables_dir: str, value="Meta") -> DataFrame:
+    """Funnel rows whose channel equals ``value``; None, '' or 'all' keep every row."""
+    from growthlens.operators.filters import by_select
+    return by_select(_funnel(spark, tables_dir), "channel", value)
+
+
+def filter_by_values(spark: SparkSession, tables_dir: str, langs=("hi", "ta")) -> DataFrame:
+    """Funnel rows whose language is one of ``langs``; an empty or missing list keeps none."""
+    from growthlens.operators.filters import by_multi_select
+    return by_multi_select(_funnel(spark, tables_dir), "lang", langs)
