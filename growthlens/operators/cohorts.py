@@ -319,3 +319,28 @@ SELECT coalesce(lower(trim(a.channel)), 'unknown') AS channel, count(*) AS trial
   {rate_sql('count(*) FILTER (WHERE u.g)', 'count(*)', 2)} AS green_pct
 FROM u LEFT JOIN a USING (user_id) GROUP BY 1 ORDER BY 1
 """
+
+COHORT_MONTH_CONVERSION_SQL = f"""
+WITH c AS ({TRIAL_CONVERSION_SQL.replace('ORDER BY 1', '')}),
+m AS (
+  SELECT coalesce(sum(green_trials), 0) AS gt, coalesce(sum(green_converted), 0) AS gc,
+         coalesce(sum(non_green_trials), 0) AS nt, coalesce(sum(non_green_converted), 0) AS nc
+  FROM c WHERE date_trunc('month', week_start)::DATE = DATE '$month'
+)
+SELECT coalesce({rate_sql('gc', 'gt', 1)}, 0.0) AS green_cvr,
+  coalesce({rate_sql('nc', 'nt', 1)}, 0.0) AS non_green_cvr,
+  coalesce({rate_sql('gc + nc', 'gt + nt', 1)}, 0.0) AS blended_cvr,
+  (coalesce({rate_sql('gc', 'gt', 1)}, 0.0)::DECIMAL(18,1)
+   - coalesce({rate_sql('nc', 'nt', 1)}, 0.0)::DECIMAL(18,1))::DOUBLE AS gap_pp
+FROM m
+"""
+
+COHORT_ENGAGEMENT_KPIS_SQL = f"""
+WITH w AS ({COHORT_GREEN_WEEKLY_SQL.replace('ORDER BY 1', '')})
+SELECT coalesce({ratio_sql("sum(round(green_pct * 10)::BIGINT) FILTER (WHERE date_trunc('month', week_start)::DATE = DATE '$month')",
+                           "10 * count(*) FILTER (WHERE date_trunc('month', week_start)::DATE = DATE '$month')", 1)}, 0.0)
+         AS green_share,
+       coalesce({ratio_sql('sum(round(avg_practice_days * 100)::BIGINT)',
+                           '100 * count(avg_practice_days)', 1)}, 0.0) AS avg_practice_days
+FROM w
+"""

@@ -452,3 +452,112 @@ SELECT s.experiment, s.arm,
 FROM s LEFT JOIN c USING (experiment)
 WHERE s.arm <> 'CONTROL' ORDER BY 1, 2
 """
+
+_TREND_BODY = AB_DAILY_TREND_SQL.replace("ORDER BY 1, 2, 3", "")
+
+AB_COVERAGE_SQL = f"""
+WITH t AS ({_TREND_BODY})
+SELECT count(DISTINCT experiment) AS experiments, min(dt) AS first_date, max(dt) AS last_date
+FROM t
+"""
+
+AB_TREND_MATRIX_SQL = f"""
+WITH t AS ({_TREND_BODY}),
+e AS (SELECT * FROM t WHERE experiment = (SELECT min(experiment) FROM t))
+SELECT dt, {', '.join(f"max(cvr) FILTER (WHERE arm = '{a}') AS \"{a}\"" for a in ARMS)}
+FROM e GROUP BY dt ORDER BY dt
+"""
+
+AB_FUNNEL_BREAKDOWN_SQL = f"""
+WITH s AS ({AB_EXPERIMENT_SUMMARY_SQL.replace('ORDER BY 1, 2', '')}),
+top AS (
+  SELECT experiment FROM (
+    SELECT experiment, (max(cvr::DECIMAL(18,2)) - min(cvr::DECIMAL(18,2)))::DOUBLE AS spread
+    FROM s GROUP BY 1) ORDER BY spread DESC NULLS LAST, experiment LIMIT 1
+),
+e AS (SELECT s.* FROM s JOIN top USING (experiment)),
+steps AS (
+  {' UNION ALL '.join(f"SELECT {i + 1} AS step_no, '{c}' AS step, arm, {c} AS n FROM e"
+                      for i, c in enumerate(SUMMARY_COUNTS))}
+)
+SELECT step_no::INT AS step_no, step,
+  {', '.join(f"coalesce(sum(n) FILTER (WHERE arm = '{a}'), 0)::BIGINT AS \"{a}\"" for a in ARMS)}
+FROM steps GROUP BY 1, 2 ORDER BY 1
+"""
+
+AB_HISTORY_SQL = _assign_sql(100000).replace(
+    "WHERE install_date >= DATE '$as_of' - 100000", "") + """
+, per_arm AS (
+  SELECT experiment, arm, min(install_date) AS first_date, max(install_date) AS last_date,
+         sum(installs) AS installs, sum(payments) AS payments
+  FROM assigned WHERE arm IN ('CONTROL', 'A', 'B', 'C') GROUP BY 1, 2
+), best AS (
+  SELECT experiment, arm AS best_arm FROM (
+    SELECT experiment, arm, row_number() OVER (PARTITION BY experiment
+        ORDER BY payments::DOUBLE / installs DESC, arm) AS rn
+    FROM per_arm WHERE installs > 0) WHERE rn = 1
+)
+SELECT p.experiment, min(first_date) AS first_date, max(last_date) AS last_date,
+  max(last_date) >= DATE '$as_of' - 7 AS active, any_value(b.best_arm) AS best_arm
+FROM per_arm p LEFT JOIN best b USING (experiment)
+GROUP BY 1 ORDER BY 1
+"""
+
+def _erfc_poly_sql() -> str:
+    from growthlens.functions.stats import ERFC_COEFFS
+    poly = str(ERFC_COEFFS[-1])
+    for c in reversed(ERFC_COEFFS[:-1]):
+        poly = f"{c} + t * ({poly})"
+    return poly
+
+
+AB_SIGNIFICANCE_SQL = f"""
+WITH s AS ({AB_EXPERIMENT_SUMMARY_SQL.replace('ORDER BY 1, 2', '')}),
+c AS (SELECT experiment, payments::DOUBLE AS x0, installs::DOUBLE AS n0 FROM s WHERE arm = 'CONTROL'),
+j AS (
+  SELECT s.experiment, s.arm, s.payments::DOUBLE AS x1, s.installs::DOUBLE AS n1, c.x0, c.n0
+  FROM s JOIN c USING (experiment) WHERE s.arm <> 'CONTROL'
+), v AS (
+  SELECT *, (x1 + x0) / (n1 + n0) AS p FROM j WHERE n1 > 0 AND n0 > 0
+), z AS (
+  SELECT experiment, arm, (x1 / n1 - x0 / n0) / sqrt(p * (1 - p) * (1 / n1 + 1 / n0)) AS z
+  FROM v WHERE p * (1 - p) * (1 / n1 + 1 / n0) > 0
+), za AS (
+  SELECT *, abs(z) / sqrt(2.0) AS a, 1.0 / (1.0 + 0.5 * abs(z) / sqrt(2.0)) AS t FROM z
+), pv AS (
+  SELECT experiment, arm, z, t * exp(-a * a + ({_erfc_poly_sql()})) AS p_value FROM za
+)
+SELECT j.experiment, j.arm, round(pv.z, 3) AS z, round(pv.p_value, 4) AS p_value,
+  round(pv.p_value, 4) < 0.05 AS significant
+FROM j LEFT JOIN pv USING (experiment, arm) ORDER BY 1, 2
+"""
+
+AB_REVENUE_BY_ARM_SQL = f"""
+WITH first AS (
+  SELECT user_id, install_ts::DATE AS install_date, test_bucket FROM (
+    SELECT *, row_number() OVER (PARTITION BY user_id
+                                 ORDER BY install_ts, test_bucket IS NULL, test_bucket) AS rn
+    FROM acquisitions) WHERE rn = 1 AND install_ts::DATE + 30 <= DATE '$as_of'
+), src AS (
+  SELECT *, CASE WHEN json_valid(test_bucket)
+                 THEN CASE WHEN json_type(test_bucket::JSON) = 'ARRAY' THEN test_bucket::JSON END
+            END AS tb FROM first
+), assigned AS (
+  SELECT user_id, install_date, k::INT AS experiment,
+         json_extract_string(tb, '$[' || k || ']') AS arm
+  FROM src, range(0, json_array_length(tb)::BIGINT) AS r(k) WHERE tb IS NOT NULL
+), pay AS (
+  SELECT DISTINCT * FROM payments WHERE status IN ('SUCCESS', 'REFUNDED')
+    AND (payment_method IS NULL OR payment_method <> 'ADMIN_GRANT') AND amount > 100
+), rev AS (
+  SELECT f.user_id, sum(p.amount // 100) AS revenue
+  FROM first f JOIN pay p ON p.user_id = f.user_id
+    AND p.created_at_ist::DATE BETWEEN f.install_date AND f.install_date + 30
+  GROUP BY 1
+)
+SELECT experiment, arm, count(*) AS users, count(rev.revenue) AS payers,
+  coalesce(sum(rev.revenue), 0)::BIGINT AS revenue,
+  {ratio_sql('coalesce(sum(rev.revenue), 0)', 'count(*)', 2)} AS arpu
+FROM assigned LEFT JOIN rev USING (user_id)
+WHERE arm IN ('CONTROL', 'A', 'B', 'C') GROUP BY 1, 2 ORDER BY 1, 2
+"""

@@ -308,3 +308,28 @@ SELECT {_MONTH_OF.format('vintage')} AS vintage, month_offset::INT AS month_offs
        cohort_users::BIGINT AS cohort_users, {ratio_sql('rev', 'cohort_users', 2)} AS ltv
 FROM cum ORDER BY 1, 2
 """
+
+RETENTION_CURVES_SQL = _COVERAGE_SQL + f"""
+, um AS (SELECT DISTINCT user_id, month_idx FROM c),
+seg AS (
+  SELECT user_id, CASE WHEN bool_or(trial_green_cohort_users = 'Yes') THEN 'green'
+                       ELSE 'non_green' END AS segment
+  FROM trials GROUP BY 1
+),
+u AS (
+  SELECT um.user_id, min(month_idx) AS vintage, coalesce(any_value(seg.segment), 'no_trial') AS segment
+  FROM um LEFT JOIN seg USING (user_id) GROUP BY 1
+),
+sizes AS (SELECT vintage, segment, count(*) AS users FROM u GROUP BY 1, 2),
+cells AS (
+  SELECT sizes.*, o AS month_offset FROM sizes, range(0, {_ASOF_IDX} - sizes.vintage) AS r(o)
+),
+cov AS (
+  SELECT u.vintage, u.segment, um.month_idx - u.vintage AS month_offset, count(*) AS covered
+  FROM um JOIN u USING (user_id) GROUP BY 1, 2, 3
+)
+SELECT {_MONTH_OF.format('cells.vintage')} AS vintage, cells.segment, cells.month_offset::INT AS month_offset,
+  cells.users::BIGINT AS users, {rate_sql('coalesce(cov.covered, 0)', 'cells.users', 2)} AS retained_pct
+FROM cells LEFT JOIN cov USING (vintage, segment, month_offset)
+ORDER BY 1, 2, 3
+"""
