@@ -11,6 +11,7 @@ downstream (spread, verdicts, tests, pivots) works on that small summary.
 from __future__ import annotations
 
 import math
+import sys
 
 import numpy as np
 import pandas as pd
@@ -21,8 +22,11 @@ from growthlens.functions.arms import ARMS, CONTROL, assignments
 from growthlens.functions.rates import diff, fixed, ratio, rate
 from growthlens.functions.stats import chi2_sf, normal_two_sided_p
 from growthlens.functions.sql_text import rate_sql, ratio_sql
+from growthlens.functions.shipping import ship_by_value
 from growthlens.operators.filters import by_date_range, is_billable, lookback
 
+ship_by_value(sys.modules[__name__])
+
 # Funnel counts the experiment summary sums, in step order.
 SUMMARY_COUNTS = ["installs", "fs_shown", "ob_completed", "login_users", "checkout_load",
                   "order_created", "payments"]
