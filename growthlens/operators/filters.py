@@ -171,3 +171,25 @@ def valid_event() -> Column:
     """An event whose device time is plausible: not before 2020 and at most a day ahead of the server."""
     return ((F.col("ts") >= F.lit(EARLIEST_VALID_TS).cast("timestamp_ntz"))
             & (F.col("ts") <= F.col("received_at") + F.expr("INTERVAL 1 DAY")))
+
+
+# Reference SQL for the filters; ``$start``, ``$end``, ``$value``, ``$langs``
+# and ``$kind_predicate`` are filled in with the parameters under test.
+PAYMENTS_IN_DATE_RANGE_SQL = """
+SELECT * FROM payments
+WHERE created_at_ist::DATE BETWEEN DATE '$start' AND DATE '$end'
+"""
+
+FUNNEL_WITH_CHANNEL_SQL = """
+SELECT * FROM funnel WHERE channel = '$value'
+"""
+
+FUNNEL_WITH_LANGS_SQL = """
+SELECT * FROM funnel WHERE lang IN ($langs)
+"""
+
+BILLABLE_PAYMENTS_SQL = """
+SELECT * FROM payments
+WHERE status IN ('SUCCESS', 'REFUNDED') AND (payment_method IS NULL OR payment_method <> 'ADMIN_GRANT')
+  AND amount > 100
+"""

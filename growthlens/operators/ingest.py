@@ -158,3 +158,15 @@ SELECT user_id, install_ts, install_ts::DATE AS install_date, channel, campaign,
   test_bucket, installs_seen
 FROM r WHERE rn = 1 ORDER BY user_id
 """
+
+INGEST_FUNNEL_SQL = """
+SELECT *, CASE WHEN json_valid(test_bucket)
+               THEN CASE WHEN json_type(test_bucket::JSON) = 'ARRAY'
+                         THEN from_json(test_bucket, '["VARCHAR"]') END END AS arms
+FROM (SELECT DISTINCT * FROM funnel)
+WHERE coalesce(installs, 0) >= 0 AND coalesce(fs_shown, 0) >= 0 AND coalesce(ob_completed, 0) >= 0
+  AND coalesce(login_users, 0) >= 0 AND coalesce(premium_load, 0) >= 0
+  AND coalesce(premium_ctr, 0) >= 0 AND coalesce(checkout_load, 0) >= 0
+  AND coalesce(order_created, 0) >= 0 AND coalesce(payments, 0) >= 0
+  AND coalesce(d0_cancellations, 0) >= 0
+"""

@@ -88,3 +88,37 @@ def gate(report: DataFrame, thresholds: dict[tuple[str, str], float]) -> DataFra
     if breaches:
         raise QualityCheckFailed("; ".join(breaches))
     return report
+
+
+def _check_sql(table: str, checks: dict[str, str]) -> str:
+    parts = [f"SELECT '{table}' AS table_name, 'repeated' AS check_name, "
+             f"(SELECT count(*) FROM {table}) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {table})) "
+             f"AS bad_rows, (SELECT count(*) FROM {table}) AS total_rows"]
+    for name, cond in checks.items():
+        parts.append(f"SELECT '{table}', '{name}', (SELECT count(*) FROM {table} WHERE {cond}), "
+                     f"(SELECT count(*) FROM {table})")
+    return " UNION ALL ".join(parts)
+
+
+INPUT_QUALITY_REPORT_SQL = "WITH r AS (" + " UNION ALL ".join([
+    _check_sql("funnel", {
+        "negative_count": " OR ".join(f"{c} < 0" for c in FUNNEL_COUNTS),
+        "late": "loaded_at > (install_date + 2)::TIMESTAMP"}),
+    _check_sql("acquisitions", {}),
+    _check_sql("payments", {
+        "null_amount": "amount IS NULL",
+        "unknown_status": "status IS NULL OR status NOT IN ('SUCCESS', 'FAILED', 'PENDING', 'REFUNDED', 'CANCELLED')",
+        "future": "created_at_ist >= (DATE '$as_of' + 2)::TIMESTAMP"}),
+    _check_sql("payment_updates", {
+        "orphan": "payment_id NOT IN (SELECT payment_id FROM payments)"}),
+    _check_sql("trials", {
+        "bad_green_flag": "trial_green_cohort_users IS NULL OR trial_green_cohort_users NOT IN ('Yes', 'No')"}),
+    _check_sql("ad_spend", {"null_spend": "spend IS NULL"}),
+    _check_sql("activity", {
+        "bad_clock": "NOT (ts >= TIMESTAMP '2020-01-01' AND ts <= received_at + INTERVAL 1 DAY)",
+        "late": "received_at > ts + INTERVAL 1 DAY"}),
+]) + """)
+SELECT table_name, check_name, bad_rows::BIGINT AS bad_rows, total_rows::BIGINT AS total_rows,
+  (2 * bad_rows * 10000 + total_rows) // nullif(2 * total_rows, 0) / 100.0 AS bad_pct
+FROM r ORDER BY 1, 2
+"""

@@ -211,3 +211,43 @@ def read_payment_status(spark: SparkSession, payments: DataFrame, out_dir: str)
     merged = base.join(latest, "payment_id", "left")
     return merged.select(*[F.coalesce("new_status", "status").alias("status") if c == "status"
                            else F.col(c) for c in payments.columns], "status_updated_at")
+
+
+# Reference SQL for the final tables of the streams (the whole source, no look-back).
+DAILY_REVENUE_ALL_SQL = """
+SELECT created_at_ist::DATE AS dt,
+  coalesce(sum(amount // 100) FILTER (WHERE duration = '7'), 0)::BIGINT AS trial,
+  coalesce(sum(amount // 100) FILTER (WHERE duration <> '7'), 0)::BIGINT AS monthly,
+  coalesce(sum(amount // 100), 0)::BIGINT AS total,
+  count(*) FILTER (WHERE duration = '7') AS trial_txns,
+  count(*) FILTER (WHERE duration <> '7') AS monthly_txns, count(*) AS txns
+FROM payments WHERE status IN ('SUCCESS', 'REFUNDED')
+  AND (payment_method IS NULL OR payment_method <> 'ADMIN_GRANT') AND amount > 100
+GROUP BY 1 ORDER BY 1
+"""
+
+PROVIDER_HOURLY_SQL = """
+SELECT payment_provider AS provider, date_trunc('hour', created_at_ist) AS hour, count(*) AS attempts,
+  count(*) FILTER (WHERE status = 'SUCCESS') AS success,
+  (2 * count(*) FILTER (WHERE status = 'SUCCESS') * 1000 + count(*)) // (2 * count(*)) / 10.0
+    AS success_rate
+FROM payments WHERE amount > 100 GROUP BY 1, 2 ORDER BY 1, 2
+"""
+
+FUNNEL_DAILY_ALL_SQL = """
+SELECT install_date AS dt, """ + ", ".join(f"sum({c})::BIGINT AS {c}" for c in DAILY_COUNTS) + """
+FROM funnel GROUP BY 1 ORDER BY 1
+"""
+
+DAILY_ACTIVE_USERS_SQL = """
+SELECT ts::DATE AS dt, count(DISTINCT user_id) AS dau FROM activity
+WHERE ts >= TIMESTAMP '2020-01-01' AND ts <= received_at + INTERVAL 1 DAY
+GROUP BY 1 ORDER BY 1
+"""
+
+CLEAN_EVENTS_SQL = """
+SELECT DISTINCT event_id, user_id, lower(trim(event)) AS event, ts, received_at, platform,
+  app_version, props, ts::DATE AS dt
+FROM activity WHERE ts >= TIMESTAMP '2020-01-01' AND ts <= received_at + INTERVAL 1 DAY
+ORDER BY event_id
+"""
