@@ -146,21 +146,28 @@ def rev_providers(payments: DataFrame, as_of, days: int = 30) -> DataFrame:
             .orderBy(F.desc_nulls_first("revenue")))
 
 
+def sample_per_stratum(df: DataFrame, strata, id_col: str, k: int, seed=0) -> DataFrame:
+    """Up to ``k`` distinct ``id_col`` values per stratum, each equally likely, repeatable by seed.
+
+    Each row gets a pseudo-random key from a hash of its id and the seed (a
+    number or a column), so copies of one id share a key and the same seed
+    always gives the same sample.  ``dense_rank <= k`` per stratum lets Spark
+    keep only the best ``k`` keys per stratum in each map task before the
+    shuffle, so a stratum with billions of candidates still ships only ``k``
+    rows per task.
+    """
+    seed_col = seed if isinstance(seed, Column) else F.lit(seed)
+    keyed = df.withColumn("_key", F.xxhash64(F.col(id_col), seed_col))
+    w = Window.partitionBy(*strata).orderBy("_key", id_col)
+    picked = keyed.withColumn("_rank", F.dense_rank().over(w)).where(F.col("_rank") <= k)
+    return picked.drop("_key", "_rank").dropDuplicates([*strata, id_col])
+
+
 def payment_audit_sample(payments: DataFrame, as_of, k: int = 50, seed: int = 0,
                          days: int = 30) -> DataFrame:
-    """A uniform sample of ``k`` recent successful payments per provider, repeatable by seed.
-
-    Each payment gets a pseudo-random key from a hash of its id and the seed,
-    so copies of one payment share a key and the sample is the same on every
-    run.  ``dense_rank <= k`` per provider lets Spark keep only the best ``k``
-    keys per provider in each map task before the shuffle, so a provider with
-    billions of candidates still ships only ``k`` rows per task.
-    """
+    """A uniform sample of ``k`` recent successful payments per provider for reconciliation."""
     c = lookback(payments.where(F.col("status") == SUCCESS), "created_at_ist", days, as_of)
-    keyed = c.withColumn("_key", F.xxhash64(F.col("payment_id"), F.lit(seed)))
-    w = Window.partitionBy("payment_provider").orderBy("_key", "payment_id")
-    picked = keyed.withColumn("_rank", F.dense_rank().over(w)).where(F.col("_rank") <= k)
-    return picked.drop("_key", "_rank").dropDuplicates(["payment_id"])
+    return sample_per_stratum(c, ["payment_provider"], "payment_id", k, seed)
 
 
 def revenue_by_payment_number(payments: DataFrame, as_of, days: int = 180) -> DataFrame:
