@@ -73,16 +73,18 @@ def _weekly_engagement_cols():
     ]
 
 
-def cohort_green_weekly(trials: DataFrame, as_of, days: int = 180) -> DataFrame:
+def cohort_green_weekly(trials: DataFrame, as_of, days: int = 180,
+                        ordered: bool = True) -> DataFrame:
     """Weekly trial cohorts: users, green users and share, practice days, lessons per practice day."""
     t = lookback(trials, "trial_payment_date", days, as_of)
     out = t.groupBy(week_start("trial_payment_date").alias("week_start")).agg(
         *_weekly_engagement_aggs())
-    return out.select("week_start", "trials", "green", *_weekly_engagement_cols()).orderBy("week_start")
+    out = out.select("week_start", "trials", "green", *_weekly_engagement_cols())
+    return out.orderBy("week_start") if ordered else out
 
 
 def trial_conversion(trials: DataFrame, payments: DataFrame, as_of,
-                     within_days: int = CONVERSION_DAYS) -> DataFrame:
+                     within_days: int = CONVERSION_DAYS, ordered: bool = True) -> DataFrame:
     """Per trial week: green and other trial users and how many converted within the window.
 
     Weeks whose last conversion window is still open at ``as_of`` are left out.
@@ -95,7 +97,8 @@ def trial_conversion(trials: DataFrame, payments: DataFrame, as_of,
         F.count_if(g).alias("green_trials"), F.count_if(g & c).alias("green_converted"),
         F.count_if(~F.coalesce(g, F.lit(False))).alias("non_green_trials"),
         F.count_if(~F.coalesce(g, F.lit(False)) & c).alias("non_green_converted"))
-    return out.where(F.col("week_start") <= F.lit(last_week)).orderBy("week_start")
+    out = out.where(F.col("week_start") <= F.lit(last_week))
+    return out.orderBy("week_start") if ordered else out
 
 
 def cohort_conversion_rates(conversion: DataFrame) -> DataFrame:

@@ -40,21 +40,28 @@ def _cvr():
     return rate("payments", "installs", 2).alias("cvr")
 
 
-def ab_experiment_summary(funnel: DataFrame, as_of, days: int = 90) -> DataFrame:
-    """Funnel sums and conversion per experiment and arm over the look-back."""
+def ab_experiment_summary(funnel: DataFrame, as_of, days: int = 90,
+                          ordered: bool = True) -> DataFrame:
+    """Funnel sums and conversion per experiment and arm over the look-back.
+
+    ``ordered=False`` skips the final sort when the summary feeds another
+    operator, which saves a range shuffle.
+    """
     f = lookback(funnel, "install_date", days, as_of).where(F.col("test_bucket").isNotNull())
     a = assignments(f, keep=SUMMARY_COUNTS)
     out = a.groupBy("experiment", "arm").agg(*[F.sum(c).alias(c) for c in SUMMARY_COUNTS])
-    return out.select("experiment", "arm", *SUMMARY_COUNTS, _cvr()).orderBy("experiment", "arm")
+    out = out.select("experiment", "arm", *SUMMARY_COUNTS, _cvr())
+    return out.orderBy("experiment", "arm") if ordered else out
 
 
-def ab_daily_trend(funnel: DataFrame, as_of, days: int = 30) -> DataFrame:
+def ab_daily_trend(funnel: DataFrame, as_of, days: int = 30, ordered: bool = True) -> DataFrame:
     """Conversion per install date, experiment and arm over the look-back."""
     f = lookback(funnel, "install_date", days, as_of).where(F.col("test_bucket").isNotNull())
     a = assignments(f, keep=[F.col("install_date").alias("dt"), "installs", "payments"])
     out = a.groupBy("dt", "experiment", "arm").agg(F.sum("installs").alias("installs"),
                                                    F.sum("payments").alias("payments"))
-    return out.select("dt", "experiment", "arm", _cvr()).orderBy("dt", "experiment", "arm")
+    out = out.select("dt", "experiment", "arm", _cvr())
+    return out.orderBy("dt", "experiment", "arm") if ordered else out
 
 
 def _spread_col(window) -> F.Column:
@@ -91,7 +98,8 @@ def ab_vs_control(summary: DataFrame) -> DataFrame:
 
 def arms_vs_control(funnel: DataFrame, as_of, days: int = 90) -> DataFrame:
     """Which arms beat control over the look-back, with spread and impact tier."""
-    return ab_vs_control(ab_experiment_summary(funnel, as_of, days)).orderBy("experiment", "arm")
+    summary = ab_experiment_summary(funnel, as_of, days, ordered=False)
+    return ab_vs_control(summary).orderBy("experiment", "arm")
 
 
 def experiment_spreads(summary: DataFrame) -> DataFrame:

@@ -80,13 +80,14 @@ def mkt_daily_channel(funnel: DataFrame, as_of, days: int = 60) -> DataFrame:
     return out.select("dt", "channel_group", "installs", "payments", cvr()).orderBy("dt", "channel_group")
 
 
-def mkt_weekly_channel(funnel: DataFrame, as_of, days: int = 180) -> DataFrame:
+def mkt_weekly_channel(funnel: DataFrame, as_of, days: int = 180,
+                       ordered: bool = True) -> DataFrame:
     """Installs, payments and conversion per Monday week and marketing channel group."""
     f = lookback(funnel, "install_date", days, as_of)
     out = funnel_sums(f, [("week_start", week_start("install_date")),
                           ("channel_group", channel_group())], ["installs", "payments"])
-    return (out.select("week_start", "channel_group", "installs", "payments", cvr())
-            .orderBy("week_start", "channel_group"))
+    out = out.select("week_start", "channel_group", "installs", "payments", cvr())
+    return out.orderBy("week_start", "channel_group") if ordered else out
 
 
 def mkt_lang_data(funnel: DataFrame, as_of, days: int = 90) -> DataFrame:
@@ -102,7 +103,7 @@ def channel_mix(funnel: DataFrame, as_of, days: int = 180) -> DataFrame:
     The share window is partitioned by week over the already aggregated
     report (a handful of rows per week), never over raw rows.
     """
-    weekly = mkt_weekly_channel(funnel, as_of, days)
+    weekly = mkt_weekly_channel(funnel, as_of, days, ordered=False)
     week_total = F.sum("installs").over(Window.partitionBy("week_start"))
     return (weekly.withColumn("install_share", rate(F.col("installs"), week_total, 2))
             .orderBy("week_start", "channel_group"))

@@ -48,21 +48,22 @@ def _billable(payments: DataFrame, as_of, days: int | None) -> DataFrame:
     return p if days is None else lookback(p, "created_at_ist", days, as_of)
 
 
-def daily_revenue(billable: DataFrame) -> DataFrame:
+def daily_revenue(billable: DataFrame, ordered: bool = True) -> DataFrame:
     """Daily revenue and counts by plan class over already selected billable rows."""
     s = _plan_sums()
-    return (billable.groupBy(F.to_date("created_at_ist").alias("dt"))
-            .agg(*[v.alias(k) for k, v in s.items()]).orderBy("dt"))
+    out = (billable.groupBy(F.to_date("created_at_ist").alias("dt"))
+           .agg(*[v.alias(k) for k, v in s.items()]))
+    return out.orderBy("dt") if ordered else out
 
 
-def rev_daily(payments: DataFrame, as_of, days: int = 60) -> DataFrame:
+def rev_daily(payments: DataFrame, as_of, days: int = 60, ordered: bool = True) -> DataFrame:
     """Daily billable revenue and transactions: trial, paid plan and all."""
-    return daily_revenue(_billable(payments, as_of, days))
+    return daily_revenue(_billable(payments, as_of, days), ordered)
 
 
 def mkt_revenue_daily(payments: DataFrame, as_of, days: int = 60) -> DataFrame:
     """Daily trial and paid-plan transaction counts and revenue, for the marketing page."""
-    r = rev_daily(payments, as_of, days)
+    r = rev_daily(payments, as_of, days, ordered=False)
     return r.select("dt", "trial_txns", F.col("trial").alias("trial_revenue"), "monthly_txns",
                     F.col("monthly").alias("monthly_revenue")).orderBy("dt")
 

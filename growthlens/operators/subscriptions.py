@@ -97,7 +97,7 @@ def monthly_churn(payments: DataFrame, as_of) -> DataFrame:
     return out.withColumn("churn_pct", rate("churned", "prior_active", 2)).orderBy("month")
 
 
-def subscriber_tenure(payments: DataFrame, month) -> DataFrame:
+def subscriber_tenure(payments: DataFrame, month, ordered: bool = True) -> DataFrame:
     """Subscribers paying in ``month`` by calendar months since their first paid-plan payment."""
     m = month_index(F.lit(as_month(month)))
     p = paid_plan_payments(payments).select("user_id", month_index("created_at_ist").alias("mi"))
@@ -108,11 +108,12 @@ def subscriber_tenure(payments: DataFrame, month) -> DataFrame:
     counts = tenure.groupBy("tenure_no").agg(F.count(F.lit(1)).alias("users"))
     spark = payments.sparkSession
     buckets = spark.range(1, 8).select(F.col("id").cast("int").alias("tenure_no"))
-    return buckets.join(counts, "tenure_no", "left").select(
+    out = buckets.join(counts, "tenure_no", "left").select(
         "tenure_no",
         F.when(F.col("tenure_no") == 7, F.lit("M7+"))
         .otherwise(F.concat(F.lit("M"), F.col("tenure_no").cast("string"))).alias("tenure"),
-        F.coalesce("users", F.lit(0)).cast("long").alias("users")).orderBy("tenure_no")
+        F.coalesce("users", F.lit(0)).cast("long").alias("users"))
+    return out.orderBy("tenure_no") if ordered else out
 
 
 def retention_index(tenure: DataFrame) -> DataFrame:

@@ -38,8 +38,13 @@ def trial_conversion(spark: SparkSession, tables_dir: str, as_of=None) -> DataFr
                                resolve_as_of(spark, as_of))
 
 
+def _conversion(spark, tables_dir, as_of):
+    return co.trial_conversion(_t(spark, tables_dir, "trials"), _t(spark, tables_dir, "payments"),
+                               resolve_as_of(spark, as_of), ordered=False)
+
+
 def cohort_conversion_rates(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
-    return co.cohort_conversion_rates(trial_conversion(spark, tables_dir, as_of))
+    return co.cohort_conversion_rates(_conversion(spark, tables_dir, as_of))
 
 
 def cohort_month_conversion(spark: SparkSession, tables_dir: str, as_of=None,
@@ -47,14 +52,15 @@ def cohort_month_conversion(spark: SparkSession, tables_dir: str, as_of=None,
     """Pooled conversion of one month's cohorts; by default the latest fully closed month."""
     as_of = resolve_as_of(spark, as_of)
     month = month or closed_cohort_month(as_of)
-    return co.cohort_month_conversion(trial_conversion(spark, tables_dir, as_of), month)
+    return co.cohort_month_conversion(_conversion(spark, tables_dir, as_of), month)
 
 
 def cohort_engagement_kpis(spark: SparkSession, tables_dir: str, as_of=None,
                            month=None) -> DataFrame:
     as_of = resolve_as_of(spark, as_of)
     month = month or closed_cohort_month(as_of)
-    return co.cohort_engagement_kpis(cohort_green_weekly(spark, tables_dir, as_of), month)
+    weekly = co.cohort_green_weekly(_t(spark, tables_dir, "trials"), as_of, ordered=False)
+    return co.cohort_engagement_kpis(weekly, month)
 
 
 def cohort_performance(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:

@@ -57,11 +57,13 @@ def funnel_dropoff(spark: SparkSession, tables_dir: str, as_of=None) -> DataFram
 
 
 def _summary(spark, tables_dir, as_of):
-    return ex.ab_experiment_summary(_funnel(spark, tables_dir), resolve_as_of(spark, as_of))
+    return ex.ab_experiment_summary(_funnel(spark, tables_dir), resolve_as_of(spark, as_of),
+                                    ordered=False)
 
 
 def _trend(spark, tables_dir, as_of):
-    return ex.ab_daily_trend(_funnel(spark, tables_dir), resolve_as_of(spark, as_of))
+    return ex.ab_daily_trend(_funnel(spark, tables_dir), resolve_as_of(spark, as_of),
+                             ordered=False)
 
 
 def arms_vs_control(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
@@ -70,11 +72,11 @@ def arms_vs_control(spark: SparkSession, tables_dir: str, as_of=None) -> DataFra
 
 
 def ab_experiment_summary(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
-    return _summary(spark, tables_dir, as_of)
+    return ex.ab_experiment_summary(_funnel(spark, tables_dir), resolve_as_of(spark, as_of))
 
 
 def ab_daily_trend(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
-    return _trend(spark, tables_dir, as_of)
+    return ex.ab_daily_trend(_funnel(spark, tables_dir), resolve_as_of(spark, as_of))
 
 
 def ab_impact_kpis(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:

@@ -104,7 +104,9 @@ def subscriber_tenure(spark: SparkSession, tables_dir: str, month=None, as_of=No
 
 
 def retention_index(spark: SparkSession, tables_dir: str, month=None, as_of=None) -> DataFrame:
-    return sb.retention_index(subscriber_tenure(spark, tables_dir, month, as_of))
+    month = month or previous_month(resolve_as_of(spark, as_of))
+    return sb.retention_index(sb.subscriber_tenure(_payments(spark, tables_dir), month,
+                                                   ordered=False))
 
 
 def retention_curves(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:

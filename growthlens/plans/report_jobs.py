@@ -112,7 +112,8 @@ def rev_daily_result_json(spark: SparkSession, tables_dir: str, as_of=None,
 
 def label_revenue_daily(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """The daily revenue report with Indian-style count, rupee and short date labels."""
-    r = rv.rev_daily(load_table(spark, tables_dir, "payments"), resolve_as_of(spark, as_of))
+    r = rv.rev_daily(load_table(spark, tables_dir, "payments"), resolve_as_of(spark, as_of),
+                     ordered=False)
     return r.select("dt", "total", "txns", currency_label("total").alias("total_label"),
                     count_label("txns").alias("txns_label"),
                     short_date_label("dt").alias("dt_label")).orderBy("dt")

@@ -64,27 +64,33 @@ def live_or_snapshot(live: DataFrame, snapshot: DataFrame | None) -> DataFrame:
 
 
 def publish_reports(spark: SparkSession, builders: dict, inputs: dict[str, DataFrame],
-                    names, snapshot_dir: str, as_of) -> DataFrame:
+                    names, snapshot_dir: str, as_of, concurrency: int = 4) -> DataFrame:
     """Compute each named report from shared inputs and store it as a new snapshot version.
 
     ``builders`` maps a report name to a function of the ``inputs`` dict.
     Inputs are persisted once, so every report reads the tables a single
-    time.  Unknown names fail before anything runs; a report that fails is
-    recorded with its error and does not stop the others.
+    time, and up to ``concurrency`` reports run as concurrent Spark jobs
+    sharing the cluster.  Unknown names fail before anything runs; a report
+    that fails is recorded with its error and does not stop the others.
     """
+    from concurrent.futures import ThreadPoolExecutor
+
     unknown = [n for n in names if n not in builders]
     if unknown:
         raise KeyError(f"unknown reports: {unknown}")
     cached = {k: v.persist(StorageLevel.MEMORY_AND_DISK) for k, v in inputs.items()}
-    results = []
+
+    def one(name):
+        try:
+            rows = write_snapshot(builders[name](cached), snapshot_dir, name, as_of)
+            return (name, "ok", rows, None)
+        except Exception as exc:
+            message = f"{type(exc).__name__}: {exc}".strip() or type(exc).__name__
+            return (name, "failed", None, message[:2000])
+
     try:
-        for name in names:
-            try:
-                rows = write_snapshot(builders[name](cached), snapshot_dir, name, as_of)
-                results.append((name, "ok", rows, None))
-            except Exception as exc:
-                message = f"{type(exc).__name__}: {exc}".strip() or type(exc).__name__
-                results.append((name, "failed", None, message[:2000]))
+        with ThreadPoolExecutor(max_workers=max(1, concurrency)) as pool:
+            results = list(pool.map(one, names))
     finally:
         for v in cached.values():
             v.unpersist()

@@ -3,26 +3,23 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 
 def write_partitioned(df: DataFrame, path: str, partition_col: str, key_col: str | None = None,
-                      files_per_partition: int = 4, mode: str = "overwrite") -> None:
-    """Write ``df`` as Parquet partitioned by ``partition_col``.
+                      partitions: int | None = None, mode: str = "overwrite") -> None:
+    """Write ``df`` as Parquet partitioned by ``partition_col`` (for example a day).
 
-    Rows are first spread over (partition value, hash bucket of ``key_col``),
-    so each partition folder gets about ``files_per_partition`` files however
-    many tasks produced the rows, and a heavy day is still split across
-    several writers.  Dynamic partition overwrite replaces only the partition
-    folders present in ``df``: rerunning a load replaces its days instead of
-    duplicating them, and leaves other days alone.
+    Rows are range-partitioned on (partition value, key) first: Spark samples
+    the data to cut it into equal-sized ranges, so each write task covers one
+    or a few neighbouring days, a heavy day is split across several tasks,
+    and the file count follows the data volume instead of tasks x days.
+    Dynamic partition overwrite replaces only the day folders present in
+    ``df``: rerunning a load replaces its days instead of duplicating them.
     """
-    spark = df.sparkSession
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    cols = [F.col(partition_col)]
-    if key_col is not None and files_per_partition > 1:
-        cols.append(F.pmod(F.xxhash64(key_col), F.lit(files_per_partition)))
-    df.repartition(*cols).write.mode(mode).partitionBy(partition_col).parquet(path)
+    cols = [partition_col] + ([key_col] if key_col else [])
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    (df.repartitionByRange(n, *cols).write.mode(mode)
+     .option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(path))
 
 
 def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:

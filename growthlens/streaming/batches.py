@@ -26,9 +26,16 @@ from growthlens.sources.tables import SCHEMAS
 
 
 def write_batch(df: DataFrame, batch_id: int, path: str, partition_cols=()) -> None:
-    """Write one micro-batch's output under ``batch_id``, replacing a previous attempt."""
-    (df.withColumn("batch_id", F.lit(batch_id).cast("long"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    """Write one micro-batch's output under ``batch_id``, replacing a previous attempt.
+
+    With partition columns (a day), rows are range-partitioned on them first
+    so each task writes one or a few day folders.
+    """
+    out = df.withColumn("batch_id", F.lit(batch_id).cast("long"))
+    if partition_cols:
+        n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        out = out.repartitionByRange(n, *partition_cols)
+    (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_cols, "batch_id").parquet(path))
 
 
