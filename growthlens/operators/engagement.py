@@ -55,6 +55,16 @@ def user_activity_days(activity: DataFrame) -> DataFrame:
                     "lessons_started", "lessons_completed", "first_ts", "last_ts")
 
 
+def _with_first_day(days: DataFrame, count_col: str, name: str) -> DataFrame:
+    """User-day rows plus the user's first day with ``count_col > 0`` (NULL if none).
+
+    A window over the user's days (a calendar-bounded partition), so the
+    events are reduced once and never joined back to themselves.
+    """
+    first = F.min(F.when(F.col(count_col) > 0, F.col("dt"))).over(Window.partitionBy("user_id"))
+    return days.withColumn(name, first).where(F.col(name).isNotNull())
+
+
 def trial_consumption(activity: DataFrame, as_of, trial_days: int = 7,
                       min_days: int = 3) -> DataFrame:
     """Per-user trial summary built from events: practice days, day 0-2 lessons, green flag.
@@ -64,21 +74,19 @@ def trial_consumption(activity: DataFrame, as_of, trial_days: int = 7,
     days at offsets 0..trial_days-1 with a lesson started or completed.
     """
     as_of = resolve_as_of(None, as_of)
-    days = event_days(activity, valid_only=False)
-    starts = (days.where(F.col("trial_starts") > 0).groupBy("user_id")
-              .agg(F.min("dt").alias("trial_payment_date"))
-              .where(F.col("trial_payment_date") <= F.lit(as_of - _dt.timedelta(days=trial_days - 1))))
-    lessons = days.where((F.col("lessons_started") > 0) | (F.col("lessons_completed") > 0))
-    j = starts.join(lessons.select("user_id", "dt", "lessons_started", "lessons_completed"),
-                    "user_id", "left")
+    days = _with_first_day(event_days(activity, valid_only=False), "trial_starts",
+                           "trial_payment_date")
+    days = days.where(F.col("trial_payment_date")
+                      <= F.lit(as_of - _dt.timedelta(days=trial_days - 1)))
     off = F.datediff("dt", "trial_payment_date")
-    in_trial = off.between(0, trial_days - 1)
+    practiced = off.between(0, trial_days - 1) & (
+        (F.col("lessons_started") > 0) | (F.col("lessons_completed") > 0))
 
     def day_lessons(k):
         return F.coalesce(F.sum(F.when(off == k, F.col("lessons_completed"))), F.lit(0)).cast("long")
 
-    out = j.groupBy("user_id", "trial_payment_date").agg(
-        F.count_if(in_trial).alias("trial_practice_days"),
+    out = days.groupBy("user_id", "trial_payment_date").agg(
+        F.count_if(practiced).alias("trial_practice_days"),
         day_lessons(0).alias("d0_lesson_count"), day_lessons(1).alias("d1_lesson_count"),
         day_lessons(2).alias("d2_lesson_count"))
     return out.select(
@@ -89,56 +97,56 @@ def trial_consumption(activity: DataFrame, as_of, trial_days: int = 7,
     ).orderBy("user_id")
 
 
-def _anchors(days: DataFrame) -> DataFrame:
-    return (days.where(F.col("monthly_payments") > 0).groupBy("user_id")
-            .agg(F.min("dt").alias("anchor")))
-
-
 def engagement_daily(activity: DataFrame, as_of, days: int = 7) -> DataFrame:
     """Share of new paying users who open the app / start a lesson on each of their first days.
 
-    The base of offset k is users whose anchor + k has been reached by
-    ``as_of``; it comes from one aggregate over the anchors.
+    The anchor is the user's first ``monthly_payment`` day.  The base of
+    offset k is users whose anchor + k has been reached by ``as_of``; each
+    user's anchor row counts them once.  One aggregate yields every offset.
     """
     as_of = resolve_as_of(None, as_of)
-    ud = event_days(activity, valid_only=False)
-    anchors = _anchors(ud)
-    base = anchors.agg(*[F.count_if(F.date_add("anchor", k) <= F.lit(as_of)).alias(f"b{k}")
-                         for k in range(days)])
-    base_rows = base.select(F.inline(F.array(*[
-        F.struct(F.lit(k).alias("day_offset"), F.col(f"b{k}").alias("users")) for k in range(days)])))
+    ud = _with_first_day(event_days(activity, valid_only=False), "monthly_payments", "anchor")
     off = F.datediff("dt", "anchor")
-    hits = (ud.join(anchors, "user_id").where(off.between(0, days - 1) & (F.col("dt") <= F.lit(as_of)))
-            .groupBy(off.cast("int").alias("day_offset"))
-            .agg(F.count_if(F.col("app_opens") > 0).alias("opened"),
-                 F.count_if(F.col("lessons_started") > 0).alias("lessoned")))
-    out = base_rows.join(hits, "day_offset", "left")
-    return out.select(F.col("day_offset").cast("int"), "users",
-                      rate(F.coalesce("opened", F.lit(0)), "users", 1).alias("open_pct"),
-                      rate(F.coalesce("lessoned", F.lit(0)), "users", 1).alias("lesson_pct")
-                      ).orderBy("day_offset")
+    reached = F.col("dt") <= F.lit(as_of)
+    aggs = []
+    for k in range(days):
+        aggs += [
+            F.count_if((F.col("dt") == F.col("anchor"))
+                       & (F.date_add("anchor", k) <= F.lit(as_of))).alias(f"b{k}"),
+            F.count_if((off == k) & reached & (F.col("app_opens") > 0)).alias(f"o{k}"),
+            F.count_if((off == k) & reached & (F.col("lessons_started") > 0)).alias(f"l{k}"),
+        ]
+    s = ud.agg(*aggs)
+    rows = s.select(F.inline(F.array(*[
+        F.struct(F.lit(k).alias("day_offset"), F.col(f"b{k}").alias("users"),
+                 F.col(f"o{k}").alias("opened"), F.col(f"l{k}").alias("lessoned"))
+        for k in range(days)])))
+    return rows.select(F.col("day_offset").cast("int"), "users",
+                       rate("opened", "users", 1).alias("open_pct"),
+                       rate("lessoned", "users", 1).alias("lesson_pct")).orderBy("day_offset")
 
 
 def engagement_weekly(activity: DataFrame, as_of, weeks: int = 4) -> DataFrame:
-    """Share of new paying users who open the app in each of their first complete weeks."""
+    """Share of new paying users who open the app in each of their first complete weeks.
+
+    Per user (the partitioning the anchor window already made), one flag per
+    week says whether any day of it had an app open; a global aggregate then
+    counts users per week.
+    """
     as_of = resolve_as_of(None, as_of)
-    ud = event_days(activity, valid_only=False)
-    anchors = _anchors(ud)
-    base = anchors.agg(*[F.count_if(F.date_add("anchor", 7 * w + 6) <= F.lit(as_of)).alias(f"b{w}")
-                         for w in range(weeks)])
-    base_rows = base.select(F.inline(F.array(*[
-        F.struct(F.lit(w).alias("week_offset"), F.col(f"b{w}").alias("users")) for w in range(weeks)])))
+    ud = _with_first_day(event_days(activity, valid_only=False), "monthly_payments", "anchor")
     off = F.datediff("dt", "anchor")
-    wk = F.floor(off / 7).cast("int")
-    opened = (ud.where(F.col("app_opens") > 0).join(anchors, "user_id")
-              .where(off.between(0, 7 * weeks - 1)
-                     & (F.date_add("anchor", wk * 7 + 6) <= F.lit(as_of)))
-              .select("user_id", wk.alias("week_offset")).distinct()
-              .groupBy("week_offset").agg(F.count(F.lit(1)).alias("opened")))
-    out = base_rows.join(opened, "week_offset", "left")
-    return out.select(F.col("week_offset").cast("int"), "users",
-                      rate(F.coalesce("opened", F.lit(0)), "users", 1).alias("open_pct")
-                      ).orderBy("week_offset")
+    per_user = ud.groupBy("user_id", "anchor").agg(*[
+        F.max(off.between(7 * w, 7 * w + 6) & (F.col("app_opens") > 0)).alias(f"o{w}")
+        for w in range(weeks)])
+    closed = [F.date_add("anchor", 7 * w + 6) <= F.lit(as_of) for w in range(weeks)]
+    s = per_user.agg(*[F.count_if(closed[w]).alias(f"b{w}") for w in range(weeks)],
+                     *[F.count_if(closed[w] & F.col(f"o{w}")).alias(f"n{w}") for w in range(weeks)])
+    rows = s.select(F.inline(F.array(*[
+        F.struct(F.lit(w).alias("week_offset"), F.col(f"b{w}").alias("users"),
+                 F.col(f"n{w}").alias("opened")) for w in range(weeks)])))
+    return rows.select(F.col("week_offset").cast("int"), "users",
+                       rate("opened", "users", 1).alias("open_pct")).orderBy("week_offset")
 
 
 def active_users(activity: DataFrame, as_of, days: int = 90) -> DataFrame:

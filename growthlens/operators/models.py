@@ -161,8 +161,12 @@ def trial_features(trials: DataFrame, acquisitions: DataFrame, payments: DataFra
     as_of = resolve_as_of(None, as_of)
     last = as_of - _dt.timedelta(days=within_days)
     cutoff = last - _dt.timedelta(days=holdout_days - 1)
-    w = Window.partitionBy("user_id").orderBy("trial_payment_date")
-    first_trial = (trials.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
+    cols = [c for c in trials.columns if c != "user_id"]
+    first_trial = (trials.groupBy("user_id")
+                   .agg(F.min(F.struct("trial_payment_date", *[c for c in cols
+                                                               if c != "trial_payment_date"]))
+                        .alias("t"))
+                   .select("user_id", "t.*")
                    .where(F.col("trial_payment_date") <= F.lit(last)))
     labelled = with_conversion(first_trial, payments, within_days)
     acq = first_acquisitions(acquisitions)

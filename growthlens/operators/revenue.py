@@ -171,18 +171,34 @@ def payment_audit_sample(payments: DataFrame, as_of, k: int = 50, seed: int = 0,
     return sample_per_stratum(c, ["payment_provider"], "payment_id", k, seed)
 
 
+def number_payments(billable: DataFrame) -> DataFrame:
+    """Add ``payment_no``: each user's payments numbered 1, 2, ... by time, amount, id.
+
+    Numbering runs in two steps so that no task holds all of one user's
+    payments: rows are numbered within (user, day), and each (user, day)
+    gets the count of the user's payments on earlier days from a running sum
+    over the small per-(user, day) count table.
+    """
+    day = F.to_date("created_at_ist")
+    b = billable.withColumn("_day", day)
+    local = Window.partitionBy("user_id", "_day").orderBy("created_at_ist", "amount", "payment_id")
+    counts = b.groupBy("user_id", "_day").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy("user_id").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("user_id", "_day",
+                            F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    numbered = b.withColumn("_local", F.row_number().over(local)).join(offsets, ["user_id", "_day"])
+    return numbered.withColumn("payment_no", (F.col("_offset") + F.col("_local")).cast("long")).drop(
+        "_day", "_local", "_offset")
+
+
 def revenue_by_payment_number(payments: DataFrame, as_of, days: int = 180) -> DataFrame:
     """Weekly billable revenue by the user's payment number (1st, 2nd, ...) over all history.
 
     Payments are numbered per user over the whole table before the look-back,
-    by time, then amount, then id.  The numbering window is partitioned by
-    user over billable charges only, whose count per user is bounded by how
-    often a user can pay.
+    by time, then amount, then id.
     """
     b = payment_population(payments, "billable").dropDuplicates(["payment_id"])
-    w = Window.partitionBy("user_id").orderBy("created_at_ist", "amount", "payment_id")
-    numbered = b.withColumn("payment_no", F.row_number().over(w).cast("long"))
-    recent = lookback(numbered, "created_at_ist", days, as_of)
+    recent = lookback(number_payments(b), "created_at_ist", days, as_of)
     return (recent.groupBy(week_start("created_at_ist").alias("week_start"), "payment_no")
             .agg(F.sum(rupees()).alias("revenue"), F.count(F.lit(1)).alias("txns"))
             .orderBy("week_start", "payment_no"))
