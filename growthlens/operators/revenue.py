@@ -212,6 +212,12 @@ def latest_updates(updates: DataFrame) -> DataFrame:
                     F.col("u.updated_at_ist").alias("status_updated_at")))
 
 
+def _merged(payments: DataFrame, updates: DataFrame) -> DataFrame:
+    base = payments.dropDuplicates(["payment_id"])
+    return base.join(latest_updates(updates), "payment_id", "left").withColumn(
+        "old_status", F.col("status")).withColumn("status", F.coalesce("new_status", "status"))
+
+
 def merge_payment_updates(payments: DataFrame, updates: DataFrame) -> DataFrame:
     """Payments (one row per id) carrying the status of their latest update, if any.
 
@@ -220,11 +226,7 @@ def merge_payment_updates(payments: DataFrame, updates: DataFrame) -> DataFrame:
     not depend on update arrival order, and applying the same updates again
     changes nothing.  Updates for unknown payments change no row.
     """
-    base = payments.dropDuplicates(["payment_id"])
-    merged = base.join(latest_updates(updates), "payment_id", "left")
-    cols = [c for c in payments.columns]
-    return merged.select(*[F.coalesce("new_status", "status").alias("status") if c == "status"
-                           else F.col(c) for c in cols], "status_updated_at")
+    return _merged(payments, updates).select(*payments.columns, "status_updated_at")
 
 
 def unmatched_updates(payments: DataFrame, updates: DataFrame) -> DataFrame:
@@ -232,15 +234,37 @@ def unmatched_updates(payments: DataFrame, updates: DataFrame) -> DataFrame:
     return updates.join(payments.select("payment_id").distinct(), "payment_id", "left_anti")
 
 
+def apply_updates_to_table(table: DataFrame, updates: DataFrame) -> DataFrame:
+    """Fold status updates into rows of a stored payments table that records applied updates.
+
+    The table carries ``status_updated_at``, ``status_received_at`` and
+    ``status_update_id`` of the update it last applied (NULL before any), so
+    an update only wins when it is newer by (updated, received, update id):
+    replaying updates, or receiving them out of order, changes nothing.
+    """
+    latest = updates.groupBy("payment_id").agg(F.max(F.struct(
+        F.col("updated_at_ist").alias("at"), F.col("received_at_ist").alias("rcv"),
+        F.col("update_id").alias("uid"), "status")).alias("u"))
+    j = table.join(latest, "payment_id", "left")
+    current = F.struct(F.col("status_updated_at").alias("at"),
+                       F.col("status_received_at").alias("rcv"),
+                       F.col("status_update_id").alias("uid"), F.col("status"))
+    newer = F.col("u").isNotNull() & (F.col("status_updated_at").isNull() | (F.col("u") > current))
+    return j.select(*[F.when(newer, F.col("u.status")).otherwise(F.col("status")).alias("status")
+                      if c == "status" else
+                      F.when(newer, F.col("u.at")).otherwise(F.col(c)).alias(c)
+                      if c == "status_updated_at" else
+                      F.when(newer, F.col("u.rcv")).otherwise(F.col(c)).alias(c)
+                      if c == "status_received_at" else
+                      F.when(newer, F.col("u.uid")).otherwise(F.col(c)).alias(c)
+                      if c == "status_update_id" else F.col(c)
+                      for c in table.columns])
+
+
 def late_refund_restatement(payments: DataFrame, updates: DataFrame) -> DataFrame:
     """How later status changes restate each day's billable revenue and transactions."""
-    merged = merge_payment_updates(payments, updates)
-    before = payments.dropDuplicates(["payment_id"]).select("payment_id",
-                                                           F.col("status").alias("old_status"))
-    both = merged.join(before, "payment_id")
-    old_ok = (F.col("old_status").isin(SUCCESS, "REFUNDED")
-              & (F.col("payment_method").isNull() | (F.col("payment_method") != "ADMIN_GRANT"))
-              & (F.col("amount") > 100))
+    both = _merged(payments, updates)
+    old_ok = is_billable_status("old_status")
     new_ok = is_billable()
     rev = rupees()
     out = both.groupBy(F.to_date("created_at_ist").alias("dt")).agg(
@@ -252,6 +276,13 @@ def late_refund_restatement(payments: DataFrame, updates: DataFrame) -> DataFram
     return out.where((F.col("txns_before") > 0) | (F.col("txns_after") > 0)).orderBy("dt")
 
 
+def is_billable_status(status_col: str):
+    """``is_billable`` judged on another status column (for before/after comparisons)."""
+    return (F.col(status_col).isin(SUCCESS, "REFUNDED")
+            & (F.col("payment_method").isNull() | (F.col("payment_method") != "ADMIN_GRANT"))
+            & (F.col("amount") > 100))
+
+
 def _lb(days: int) -> str:
     return f"created_at_ist >= (DATE '$as_of' - {days})::TIMESTAMP"
 

@@ -11,9 +11,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from growthlens.config import resolve_as_of, run_dir
+from pyspark.sql import functions as F
+
+from growthlens.config import resolve_as_of, run_dir, shared_dir
 from growthlens.operators import ingest as ing
 from growthlens.operators import quality as qa
+from growthlens.operators import revenue as rv
 from growthlens.sources.tables import SCHEMAS, load_table
 from growthlens.sources.writers import write_partitioned, write_table
 
@@ -26,9 +29,15 @@ def ingest_payments(spark: SparkSession, tables_dir: str, out_dir: str | None =
     """Clean payments table partitioned by day, plus a quarantine of invalid rows."""
     out = _out(spark, "ingest_payments", out_dir)
     clean, bad = ing.clean_payments(load_table(spark, tables_dir, "payments"))
-    write_partitioned(clean, f"{out}/payments", "dt", key_col="payment_id")
+    # The table also records which status update it last applied (none yet).
+    tracked = clean.select(*[f.name for f in SCHEMAS["payments"].fields],
+                           F.lit(None).cast("timestamp_ntz").alias("status_updated_at"),
+                           F.lit(None).cast("timestamp_ntz").alias("status_received_at"),
+                           F.lit(None).cast("bigint").alias("status_update_id"), "dt")
+    write_partitioned(tracked, f"{out}/payments", "dt", key_col="payment_id")
     write_table(bad, f"{out}/payments_quarantine")
-    return spark.read.parquet(f"{out}/payments")
+    cols = [f.name for f in SCHEMAS["payments"].fields] + ["dt"]
+    return spark.read.parquet(f"{out}/payments").select(*cols)
 
 
 def ingest_funnel(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -41,6 +50,43 @@ def ingest_funnel(spark: SparkSession, tables_dir: str, out_dir: str | None = No
     return spark.read.parquet(f"{out}/funnel").select(*cols)
 
 
+def apply_payment_updates(spark: SparkSession, table_path: str, updates: DataFrame,
+                          parked_path: str) -> None:
+    """Merge status webhooks into the day-partitioned payments table in place.
+
+    The table is the one ``ingest_payments`` writes, which records the
+    update each row last applied.  Only the day folders holding updated
+    payments are rewritten (dynamic
+    partition overwrite).  Those rows are first materialised with
+    ``checkpoint()`` in the shared checkpoint folder, which cuts the plan's
+    dependency on the folders about to be replaced.  Updates for payments not
+    in the table are appended to the parked table, to be applied once their
+    payment lands.
+    """
+    shared_dir(spark)
+    table = spark.read.parquet(table_path)
+    parked = updates.join(table.select("payment_id"), "payment_id", "left_anti")
+    parked.write.mode("append").parquet(parked_path)
+    ids = updates.select("payment_id").distinct()
+    touched = table.join(ids, "payment_id", "left_semi")
+    days = [r["dt"] for r in touched.select("dt").distinct().collect()]
+    if days:
+        part = table.where(F.col("dt").isin(days))
+        merged = rv.apply_updates_to_table(part, updates).checkpoint(eager=True)
+        write_partitioned(merged, table_path, "dt", key_col="payment_id")
+
+
+def ingest_and_apply_updates(spark: SparkSession, tables_dir: str,
+                             out_dir: str | None = None) -> DataFrame:
+    """Ingest payments, apply every status webhook to the stored table in place, return it."""
+    out = _out(spark, "payments_with_updates", out_dir)
+    ingest_payments(spark, tables_dir, out)
+    updates = load_table(spark, tables_dir, "payment_updates")
+    apply_payment_updates(spark, f"{out}/payments", updates, f"{out}/parked_updates")
+    cols = [f.name for f in SCHEMAS["payments"].fields]
+    return spark.read.parquet(f"{out}/payments").select(*cols, "status_updated_at")
+
+
 def ingest_trials(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """One row per trial user, impossible values set aside."""
     out = _out(spark, "ingest_trials", out_dir)
