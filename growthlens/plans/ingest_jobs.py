@@ -128,9 +128,9 @@ def input_quality_report(spark: SparkSession, tables_dir: str, as_of=None,
     names = ["funnel", "acquisitions", "payments", "payment_updates", "trials", "ad_spend",
              "activity"]
     report = qa.input_quality_report({n: load_table(spark, tables_dir, n) for n in names}, as_of)
-    if out_dir is not None:
-        from pyspark.sql import functions as F
-        write_table(report.withColumn("as_of", F.lit(as_of)), f"{out_dir}/input_quality")
+    out = _out(spark, "input_quality", out_dir)
+    write_table(report.withColumn("as_of", F.lit(as_of)), f"{out}/input_quality")
+    report = spark.read.parquet(f"{out}/input_quality").drop("as_of")
     if thresholds:
         qa.gate(report, thresholds)
     return report
