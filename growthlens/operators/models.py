@@ -131,8 +131,11 @@ def campaign_cvr_shrinkage(funnel: DataFrame, as_of, days: int = 90) -> DataFram
     groups = (f.groupBy(F.col("tracker_campaign_name").alias("campaign"), "channel")
               .agg(F.sum("installs").alias("n"), F.sum("payments").alias("x"))
               .where(F.col("n") > 0)).persist(StorageLevel.MEMORY_AND_DISK)
-    fitted = fit_beta_binomial(groups.select("x", "n"))
-    pooled = groups.agg(F.sum("x") / F.sum("n")).first()[0]
+    try:
+        fitted = fit_beta_binomial(groups.select("x", "n"))
+        pooled = groups.agg(F.sum("x") / F.sum("n")).first()[0]
+    finally:
+        groups.unpersist()
     if fitted is None:
         a = b = None
         shrunk = F.lit(100.0 * pooled if pooled is not None else None).cast("double")
@@ -205,15 +208,17 @@ def trial_conversion_model(trials: DataFrame, acquisitions: DataFrame, payments:
     from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 
     data = trial_features(trials, acquisitions, payments, as_of, within_days, holdout_days)
-    data = data.persist(StorageLevel.MEMORY_AND_DISK)
-    train = data.where(~F.col("held_out"))
+    train = data.where(~F.col("held_out")).persist(StorageLevel.MEMORY_AND_DISK)
     pipe, assembler, lr = _trial_pipeline()
     grid = ParamGridBuilder().addGrid(assembler.inputCols, list(TRIAL_FEATURE_SETS.values())).build()
     cv = CrossValidator(estimator=pipe, estimatorParamMaps=grid, numFolds=folds, seed=seed,
                         parallelism=len(grid),
                         evaluator=BinaryClassificationEvaluator(labelCol="label",
                                                                 metricName="areaUnderROC"))
-    model = cv.fit(train).bestModel
+    try:
+        model = cv.fit(train).bestModel
+    finally:
+        train.unpersist()
     scored = model.transform(data)
     return scored.select("user_id", "label", vector_to_array("probability")[1].alias("score"),
                          "held_out").orderBy("user_id")
@@ -291,14 +296,17 @@ def churn_risk_model(payments: DataFrame, activity: DataFrame, trials: DataFrame
         F.log1p(F.col("plan_days")).alias("plan_len"),
         F.log1p(F.col("payment_no")).alias("payment_no"),
         F.coalesce("green", F.lit(0.0)).alias("green"),
-        (F.col("period_end") > F.lit(cutoff)).alias("held_out"))
-        .persist(StorageLevel.MEMORY_AND_DISK))
+        (F.col("period_end") > F.lit(cutoff)).alias("held_out")))
     feats = ["active_days", "opens", "lessons", "plan_len", "payment_no", "green"]
     pipe = Pipeline(stages=[
         VectorAssembler(inputCols=feats, outputCol="features"),
         LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=0.01)])
-    train = data.where(F.col("label").isNotNull() & ~F.col("held_out"))
-    model = pipe.fit(train)
+    train = (data.where(F.col("label").isNotNull() & ~F.col("held_out"))
+             .persist(StorageLevel.MEMORY_AND_DISK))
+    try:
+        model = pipe.fit(train)
+    finally:
+        train.unpersist()
     return model.transform(data).select(
         "user_id", "payment_id", "period_end", F.col("label").cast("int").alias("churned"),
         vector_to_array("probability")[1].alias("churn_score"), "held_out").orderBy("payment_id")
