@@ -1,7 +1,7 @@
 """Run one job from the command line.
 
-    spark-submit --py-files growthlens.zip -m growthlens <job> <tables_dir> \
-        [--as-of YYYY-MM-DD] [--out PATH] [--show N]
+    python -m growthlens <job> <tables_dir> [--as-of YYYY-MM-DD] [--out PATH] [--show N]
+    spark-submit --py-files growthlens.zip growthlens/__main__.py <job> <tables_dir> ...
 
 ``<job>`` is any job of ``growthlens.plans`` (``python -m growthlens --list``
 prints them).  With ``--out`` the result is written as Parquet; otherwise its
@@ -29,8 +29,9 @@ def available_jobs() -> dict:
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if name.startswith("_") or fn.__module__ != module.__name__:
                 continue
-            params = list(inspect.signature(fn).parameters)
-            if params[:2] == ["spark", "tables_dir"]:
+            sig = inspect.signature(fn)
+            if list(sig.parameters)[:2] == ["spark", "tables_dir"] and \
+                    sig.return_annotation in ("DataFrame", "None"):
                 jobs[name] = fn
     return jobs
 
