@@ -56,8 +56,3 @@ def fixed(value, places: int) -> Column:
 def diff(a, b, places: int = 2) -> Column:
     """``a - b`` of two already rounded values, subtracted as decimals."""
     return (fixed(a, places) - fixed(b, places)).cast("double")
-
-
-def round_half_up(value, places: int) -> Column:
-    """Round a double half away from zero (Spark's ``round`` on its decimal text)."""
-    return F.round(_c(value), places)

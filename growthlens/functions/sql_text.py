@@ -17,7 +17,3 @@ def ratio_sql(num: str, den: str, places: int, scale: int = 1) -> str:
 
 def rate_sql(num: str, den: str, places: int = 2) -> str:
     return ratio_sql(num, den, places, scale=100)
-
-
-def as_of_sql(as_of: str) -> str:
-    return f"DATE '{as_of}'"

@@ -146,3 +146,11 @@ def test_weeks_are_sums_of_days_and_ignore_partitioning(spark, rows, parts):
 def test_gap_subtracts_rounded_values(spark):
     df = spark.createDataFrame([(12.35, 12.05), (None, 1.0)], "a double, b double")
     assert [r[0] for r in df.select(diff("a", "b", 2)).collect()] == [0.3, None]
+
+
+def test_spread_ignores_null_rates_and_keeps_rows(spark):
+    summary = spark.createDataFrame([
+        (0, "CONTROL", 2.01), (0, "A", 2.5), (0, "B", None), (1, "A", None),
+    ], "experiment int, arm string, cvr double")
+    got = {(r["experiment"], r["arm"]): r["spread"] for r in ex.ab_spread(summary).collect()}
+    assert got == {(0, "CONTROL"): 0.49, (0, "A"): 0.49, (0, "B"): 0.49, (1, "A"): None}
