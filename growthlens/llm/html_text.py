@@ -157,7 +157,7 @@ def low_branches(pages: DataFrame) -> DataFrame:
     for kind in ("layout", "content"):
         counts = held.groupBy("host", "branch", kind).agg(F.count("*").alias("n"))
         spread = counts.groupBy("host", "branch").agg(
-            F.sum(F.col("n") * F.log("n")).alias("s"), F.sum("n").alias("m"))
+            F.sum(F.col("n") * F.log("n")).alias("s"), F.sum("n").alias("m")).where("m > 1")
         total = total.join(spread.select("host", "branch", (
             1 - F.col("s") / (F.col("m") * F.log("m"))).alias(kind)), ["host", "branch"])
     return (total.where(F.greatest("layout", "content") < LEAST_IMPORTANCE)
