@@ -29,7 +29,7 @@ _SLICES = 16
 #: Classes sharing one prefix shingle up to which pairs are listed one by one.
 CROWD = 24
 #: Members of a crowd in one block; a comparison holds two blocks.
-BLOCK = 128
+BLOCK = 512
 #: Rows of ids that may be sent to every executor (16 bytes each); beyond it they are shuffled.
 BROADCAST_ROWS = 4_000_000
 _TEXTS_AT_ONCE = 2000
@@ -195,34 +195,50 @@ def _compare(size: int, percent: int):
     return run
 
 
-def _cells(shared: DataFrame) -> DataFrame:
-    """Which classes to compare with each other: rows of (cell, cls)."""
+def _groups(shared: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:
+    """Classes to compare with each other: rows of (group, cls), each candidate in a group.
+
+    `sizes` has ``cls, n``, the number of shingles. Sets whose sizes differ too much can't be
+    similar.
+    """
     few = (shared.where(F.col("size") <= CROWD).groupBy("token")
            .agg(F.sort_array(F.collect_list("cls")).alias("all")))
     pairs = (few.select(F.col("token").bitwiseAND(F.lit(1)).alias("order"),
                         F.posexplode("all").alias("at", "a"), "all")
              .select("order", "a", F.explode(F.expr("slice(all, at + 2, size(all))")).alias("b"))
              .groupBy("a", "b").agg(F.count_distinct("order").alias("orders"))
-             .where("orders = 2").select("a", "b"))
-    # One cell compares a class with up to a block of partners.
-    partners = pairs.select("a", "b", F.pmod(F.xxhash64("b"), F.lit(1 << 20)).alias("h"))
-    many = partners.groupBy("a").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
-    partners = partners.join(many, "a").select(
-        "a", "b", F.xxhash64(F.lit(1), "a", F.expr("h % blocks")).alias("cell"))
-    stars = (partners.select("cell", F.col("a").alias("cls"))
-             .union(partners.select("cell", F.col("b").alias("cls"))).distinct())
-
-    hubs = (shared.where(F.col("size") > CROWD).groupBy("token")
-            .agg(F.min("cls").alias("hub")))
-    crowd = (shared.where(F.col("size") > CROWD).join(hubs, "token").select("hub", "cls")
-             .distinct())
-    sizes = crowd.groupBy("hub").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
-    mine = F.expr("pmod(xxhash64(cls), blocks)")
-    blocks = (crowd.join(sizes, "hub").withColumn("mine", mine)
-              .withColumn("other", F.explode(F.expr("sequence(0L, blocks - 1)")))
-              .select(F.xxhash64(F.lit(2), "hub", F.least("mine", "other"),
-                                 F.greatest("mine", "other")).alias("cell"), "cls"))
-    return stars.union(blocks)
+             .where("orders = 2").select("a", "b")
+             .join(sizes.select(F.col("cls").alias("a"), F.col("n").alias("na")), "a")
+             .join(sizes.select(F.col("cls").alias("b"), F.col("n").alias("nb")), "b")
+             .where(100 * F.least("na", "nb") >= percent * F.greatest("na", "nb"))
+             .select("a", "b").distinct())
+    # Classes with the same first partner are compared as one group, other pairs alone.
+    first = pairs.groupBy("b").agg(F.min("a").alias("first"))
+    alone = (pairs.join(first, "b")
+             .join(first.select(F.col("b").alias("a"), F.col("first").alias("other")), "a", "left")
+             .where("first <> a and (other is null or other <> first)")
+             .select(F.xxhash64(F.lit(1), "a", "b").alias("group"), "a", "b"))
+    star = F.xxhash64(F.lit(2), "first").alias("group")
+
+    crowded = shared.where(F.col("size") > CROWD)
+    # The class with most crowded shingles is at the centre of its crowd.
+    weight = crowded.groupBy("cls").agg(F.count("*").alias("weight"))
+    centre = F.max(F.struct("weight", "cls")).alias("centre")
+    hubs = (crowded.join(weight, "cls").groupBy("token").agg(centre)
+            .select("token", F.xxhash64(F.lit(3), "centre.cls").alias("group")))
+    return (alone.select("group", F.explode(F.array("a", "b")).alias("cls"))
+            .union(first.select(star, F.col("b").alias("cls")))
+            .union(first.select(star, F.col("first").alias("cls")))
+            .union(crowded.join(hubs, "token").select("group", "cls")).distinct())
+
+
+def _cells(groups: DataFrame) -> DataFrame:
+    """Cut large groups: rows of (cell, cls), one cell for each two blocks of a group."""
+    sizes = groups.groupBy("group").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
+    return (groups.join(sizes, "group").withColumn("mine", F.expr("pmod(xxhash64(cls), blocks)"))
+            .withColumn("other", F.explode(F.expr("sequence(0L, blocks - 1)")))
+            .select(F.xxhash64("group", F.least("mine", "other"), F.greatest("mine", "other"))
+                    .alias("cell"), "cls"))
 
 
 def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80,
@@ -244,21 +260,23 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80,
     counts = spark.sparkContext.broadcast(_shingle_counts(described))
     described = described.where("id is not null").select("id", "n", "k1", "k2")
     classes = folder.keep(described.where("n > 0").groupBy("k1", "k2")
-                          .agg(F.min("id").alias("class_id")), "classes")
+                          .agg(F.min("id").alias("class_id"), F.min("n").alias("size")), "classes")
 
-    rows = texts.mapInArrow(_prefixes(size, percent, counts), "token long, cls long").distinct()
-    sizes = rows.groupBy("token").agg(F.collect_list("cls").alias("all"))
-    shared = folder.keep(sizes.where("size(all) > 1")
+    rows = texts.mapInArrow(_prefixes(size, percent, counts), "token long, cls long")
+    tokens = (rows.repartition("token").distinct().groupBy("token")
+              .agg(F.collect_list("cls").alias("all")))
+    shared = folder.keep(tokens.where("size(all) > 1")
                          .select("token", F.size("all").alias("size"),
                                  F.explode("all").alias("cls")), "shared")
-    cells = folder.keep(_cells(shared).join(
+    sizes = classes.select(F.col("k1").alias("cls"), F.col("size").alias("n"))
+    cells = folder.keep(_cells(_groups(shared, sizes, percent)).join(
         classes.select(F.col("k1").alias("cls"), F.col("class_id").alias("id")), "cls")
         .select("cell", "id"), "cells")
     wanted = F.broadcast(cells) if cells.count() <= BROADCAST_ROWS else cells
     links = (texts.join(wanted, "id").select("cell", "id", "text").repartition("cell")
              .sortWithinPartitions("cell").mapInArrow(_compare(size, percent), "a long, b long"))
     groups = connected_components(links, folder)
-    return (described.join(classes, ["k1", "k2"], "left")
+    return (described.join(classes.drop("size"), ["k1", "k2"], "left")
             .join(groups.withColumnRenamed("node", "class_id"), "class_id", "left")
             .select(F.col("id").alias("doc_id"), F.col("n").alias("n_shingles"),
                     F.coalesce("class_id", "id").alias("class_id"),
