@@ -16,10 +16,15 @@ ARMS = ["CONTROL", "A", "B", "C"]
 CONTROL = "CONTROL"
 
 
+# A whole JSON array of strings and nulls; the JSON reader alone accepts more than that.
+_ELEMENT = r'(?:"(?:[^"\\]++|\\.)*+"|null)'
+_ARRAY = rf"\A\s*+\[\s*+(?:{_ELEMENT}\s*+(?:,\s*+{_ELEMENT}\s*+)*+)?\]\s*+\z"
+
+
 def parse_arms(col="test_bucket") -> Column:
     """JSON array text to ``array<string>``; NULL when it is not such an array."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.from_json(c, "array<string>")
+    return F.when(c.rlike(_ARRAY), F.from_json(c, "array<string>"))
 
 
 def assignments(df: DataFrame, col: str = "test_bucket", keep=()) -> DataFrame:

@@ -210,14 +210,50 @@ def ab_lift(summary: DataFrame) -> DataFrame:
     ``100*(r1/r0 - 1)`` is computed exactly as ``100*(x1*n0 - x0*n1)/(n1*x0)``.
     """
     s = _with_control(summary).where(F.col("arm") != CONTROL)
-    num = F.col("payments") * F.col("n0") - F.col("x0") * F.col("installs")
-    den = F.col("installs") * F.col("x0")
-    ok = F.col("has_control") & (F.col("installs") > 0) & (F.col("n0") > 0) & (F.col("x0") > 0)
-    return s.select("experiment", "arm",
-                    F.when(ok, ratio(num, den, 2, scale=100)).alias("lift_pct")
+    lift = relative_lift("payments", "installs", "x0", "n0")
+    return s.select("experiment", "arm", F.when(F.col("has_control"), lift).alias("lift_pct")
                     ).orderBy("experiment", "arm")
 
 
+def relative_lift(x1: str, n1: str, x0: str, n0: str):
+    """``100*(r1/r0 - 1)`` to 2 places for counts x of n; NULL when a rate or r0's inverse is."""
+    a, b, c, d = (F.col(x).cast("decimal(19,0)") for x in (x1, n1, x0, n0))
+    return F.when((b > 0) & (d > 0) & (c > 0), ratio(a * d - c * b, b * c, 2, scale=100))
+
+
+def ab_arm_daily_lift(funnel: DataFrame) -> DataFrame:
+    """Each arm's lift over control per day and up to that day, with a z-test on the latter.
+
+    Control's cumulative counts include its days without a row of the arm, and the other way
+    round. Lift and test are NULL where control has no rows or a rate is undefined.
+    """
+    rows = assignments(funnel, keep=["install_date", "installs", "payments"])
+    days = (rows.groupBy(F.col("install_date").alias("dt"), "experiment", "arm")
+            .agg(F.sum("installs").alias("installs"), F.sum("payments").alias("payments")))
+    control = F.col("arm") == CONTROL
+    day = Window.partitionBy("experiment", "dt")
+    so_far = (Window.partitionBy("experiment").orderBy("dt")
+              .rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    own = (Window.partitionBy("experiment", "arm").orderBy("dt")
+           .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    for name in ("installs", "payments"):
+        days = (days.withColumn(f"{name}_0", F.max(F.when(control, F.col(name))).over(day))
+                .withColumn(f"cum_{name}_0", F.sum(F.when(control, F.col(name))).over(so_far))
+                .withColumn(f"cum_{name}", F.sum(name).over(own)))
+    x1, n1, x0, n0 = (F.col(f"cum_{x}").cast("double") for x in
+                      ("payments", "installs", "payments_0", "installs_0"))
+    p = F.try_divide(x1 + x0, n1 + n0)
+    var = p * (1 - p) * (F.try_divide(F.lit(1.0), n1) + F.try_divide(F.lit(1.0), n0))
+    z = F.when(var > 0, F.try_divide(F.try_divide(x1, n1) - F.try_divide(x0, n0), F.sqrt(var)))
+    return days.where(~control).select(
+        "dt", "experiment", "arm", "installs", "payments",
+        relative_lift("payments", "installs", "payments_0", "installs_0").alias("lift_pct"),
+        "cum_installs", "cum_payments",
+        relative_lift("cum_payments", "cum_installs", "cum_payments_0", "cum_installs_0")
+        .alias("cum_lift_pct"), F.round(z, 3).alias("z"),
+        F.round(normal_two_sided_p(z), 4).alias("p_value"))
+
+
 def ab_history(funnel: DataFrame, as_of, active_days: int = 7) -> DataFrame:
     """Every experiment ever assigned: first and last dates, still active, best arm.
 

@@ -83,7 +83,7 @@ def fit_beta_binomial(groups: DataFrame, max_iter: int = 60, tol: float = 1e-7):
                    F.avg(F.col("x") / F.col("n")).alias("mr"),
                    F.var_pop(F.col("x") / F.col("n")).alias("vr"),
                    F.avg(F.lit(1.0) / F.col("n")).alias("inv_n"), F.count(F.lit(1)).alias("k")).first()
-    if not m["k"] or not m["sn"]:
+    if not m["k"] or not m["sn"] or m["sx"] in (0, m["sn"]):
         return None
     mu = min(max(m["mr"], 1e-6), 1 - 1e-6)
     extra = (m["vr"] or 0.0) - mu * (1 - mu) * (m["inv_n"] or 0.0)
@@ -115,8 +115,8 @@ def fit_beta_binomial(groups: DataFrame, max_iter: int = 60, tol: float = 1e-7):
         if math.exp(u) + math.exp(v) > _MAX_PRIOR_STRENGTH:
             return None
         if moved < tol:
-            break
-    return math.exp(u), math.exp(v)
+            return math.exp(u), math.exp(v)
+    raise RuntimeError(f"the beta prior had not settled after {max_iter} steps")
 
 
 def campaign_cvr_shrinkage(funnel: DataFrame, as_of, days: int = 90) -> DataFrame:
@@ -132,7 +132,8 @@ def campaign_cvr_shrinkage(funnel: DataFrame, as_of, days: int = 90) -> DataFram
               .agg(F.sum("installs").alias("n"), F.sum("payments").alias("x"))
               .where(F.col("n") > 0)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        fitted = fit_beta_binomial(groups.select("x", "n"))
+        # Late rows can give a group more payments than installs, which no rate explains.
+        fitted = fit_beta_binomial(groups.where("x <= n").select("x", "n"))
         pooled = groups.agg(F.sum("x") / F.sum("n")).first()[0]
     finally:
         groups.unpersist()

@@ -276,6 +276,28 @@ def late_refund_restatement(payments: DataFrame, updates: DataFrame) -> DataFram
     return out.where((F.col("txns_before") > 0) | (F.col("txns_after") > 0)).orderBy("dt")
 
 
+def provider_outage_windows(payments: DataFrame, threshold: int = 50) -> DataFrame:
+    """Unbroken runs of hours in which a provider's success rate is below `threshold` per cent.
+
+    An hour without attempts ends a window. A provider has at most 24 rows a day here, so the
+    window function works on few rows however many payments there are.
+    """
+    hour = F.date_trunc("hour", "created_at_ist").cast("timestamp_ntz")
+    hours = (payment_population(payments, "attempted")
+             .groupBy(F.col("payment_provider").alias("provider"), hour.alias("hour"))
+             .agg(F.count("*").alias("attempts"),
+                  F.count(F.when(F.col("status") == SUCCESS, 1)).alias("success"))
+             .where(100 * F.col("success") < threshold * F.col("attempts")))
+    place = F.row_number().over(Window.partitionBy("provider").orderBy("hour"))
+    run = F.expr("timestampdiff(HOUR, TIMESTAMP_NTZ '1970-01-01 00:00:00', hour)") - place
+    return (hours.withColumn("run", run).groupBy("provider", "run")
+            .agg(F.min("hour").alias("start_ts"),
+                 (F.max("hour") + F.expr("INTERVAL 1 HOUR")).alias("end_ts"),
+                 F.count("*").cast("int").alias("hours"), F.sum("attempts").alias("attempts"),
+                 F.sum("success").alias("success"))
+            .withColumn("success_rate", rate("success", "attempts", 1)).drop("run"))
+
+
 def is_billable_status(status_col: str):
     """``is_billable`` judged on another status column (for before/after comparisons)."""
     return (F.col(status_col).isin(SUCCESS, "REFUNDED")

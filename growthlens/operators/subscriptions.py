@@ -86,9 +86,9 @@ def monthly_churn(payments: DataFrame, as_of) -> DataFrame:
     counts = events.groupBy("m").agg(F.sum("prior").alias("prior_active"),
                                      F.sum("churned").alias("churned"),
                                      F.sum("reactivated").alias("reactivated"))
-    first = um.agg(F.min("month_idx").alias("lo"))
-    spine = first.select(F.explode(F.sequence(F.col("lo") + 1, last - 1)).alias("m")).where(
-        F.col("m").isNotNull())
+    # A sequence whose end lies before its start would count down.
+    first = um.agg(F.min("month_idx").alias("lo")).where(F.col("lo") + 1 <= last - 1)
+    spine = first.select(F.explode(F.sequence(F.col("lo") + 1, last - 1)).alias("m"))
     out = spine.join(counts, "m", "left").select(
         month_from_index("m").alias("month"),
         F.coalesce("prior_active", F.lit(0)).cast("long").alias("prior_active"),
@@ -148,6 +148,37 @@ def retention_curves(payments: DataFrame, trials: DataFrame, as_of) -> DataFrame
                       ).orderBy("vintage", "segment", "month_offset")
 
 
+def cohort_week_retention(payments: DataFrame, as_of) -> DataFrame:
+    """Share of each first-payment week that a plan still covers in each later week.
+
+    A user's weeks count from their own first billable payment. A week is reported once it is
+    over for the whole cohort. Trial charges count; a plan of unknown length covers 30 days.
+    """
+    as_of = F.lit(resolve_as_of(None, as_of))
+    length = F.expr("try_cast(trim(duration) AS BIGINT)")
+    paid = (payment_population(payments, "billable").where(F.to_date("created_at_ist") <= as_of)
+            .select("user_id", F.to_date("created_at_ist").alias("day"),
+                    F.when(length > 0, length).otherwise(30).alias("days")).distinct())
+    users = paid.groupBy("user_id").agg(F.min("day").alias("first")).select(
+        "user_id", "first", F.date_trunc("week", "first").cast("date").alias("cohort_week"))
+    complete = F.floor((F.date_diff(as_of, F.col("cohort_week")) - 12) / 7)
+    cohorts = (users.groupBy("cohort_week").agg(F.count("*").alias("users"))
+               .where(complete >= 0)
+               .select("cohort_week", "users",
+                       F.explode(F.sequence(F.lit(0), complete.cast("int"))).alias("week_offset")))
+    since = F.date_diff("day", "first").cast("long")
+    last = F.least(F.floor((since + F.col("days") - 1) / 7), complete)
+    begin = F.floor(since / 7)
+    kept = (paid.join(users, "user_id").where(last >= begin)
+            .select("user_id", "cohort_week", F.explode(F.sequence(
+                begin.cast("int"), last.cast("int"))).alias("week_offset")).distinct()
+            .groupBy("cohort_week", "week_offset").agg(F.count("*").alias("retained")))
+    retained = F.coalesce("retained", F.lit(0))
+    return cohorts.join(kept, ["cohort_week", "week_offset"], "left").select(
+        "cohort_week", "week_offset", "users", retained.alias("retained"),
+        rate(retained, "users", 1).alias("retained_pct"))
+
+
 def ltv_by_vintage(payments: DataFrame, as_of) -> DataFrame:
     """Cumulative billable revenue per user by months since the first billable payment.
 

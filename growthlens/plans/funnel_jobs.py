@@ -154,3 +154,7 @@ def filter_by_values(spark: SparkSession, tables_dir: str, langs=("hi", "ta")) -
     """Funnel rows whose language is one of ``langs``; an empty or missing list keeps none."""
     from growthlens.operators.filters import by_multi_select
     return by_multi_select(_funnel(spark, tables_dir), "lang", langs)
+
+
+def ab_arm_daily_lift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ex.ab_arm_daily_lift(load_table(spark, tables_dir, "funnel"))

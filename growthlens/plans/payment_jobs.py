@@ -120,3 +120,12 @@ def ltv_by_vintage(spark: SparkSession, tables_dir: str, as_of=None) -> DataFram
 
 def ltv_projection(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     return sb.ltv_projection(_payments(spark, tables_dir), resolve_as_of(spark, as_of))
+
+
+def provider_outage_windows(spark: SparkSession, tables_dir: str,
+                            threshold: int = 50) -> DataFrame:
+    return rv.provider_outage_windows(_payments(spark, tables_dir), threshold)
+
+
+def cohort_week_retention(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    return sb.cohort_week_retention(_payments(spark, tables_dir), resolve_as_of(spark, as_of))

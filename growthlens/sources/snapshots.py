@@ -40,7 +40,9 @@ def read_snapshot(spark: SparkSession, snapshot_dir: str, report: str) -> DataFr
     """The latest stored version of ``report`` (without bookkeeping columns), or None."""
     try:
         all_versions = spark.read.parquet(f"{snapshot_dir}/{report}")
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
     latest = all_versions.agg(F.max("version")).first()[0]
     if latest is None:

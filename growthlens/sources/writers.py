@@ -9,16 +9,19 @@ def write_partitioned(df: DataFrame, path: str, partition_col: str, key_col: str
                       partitions: int | None = None, mode: str = "overwrite") -> None:
     """Write ``df`` as Parquet partitioned by ``partition_col`` (for example a day).
 
-    Rows are range-partitioned on (partition value, key) first: Spark samples
-    the data to cut it into equal-sized ranges, so each write task covers one
-    or a few neighbouring days, a heavy day is split across several tasks,
-    and the file count follows the data volume instead of tasks x days.
+    Rows are gathered by partition value first. Adaptive execution then merges
+    light days into one task and splits a heavy one over several, so the number
+    of tasks and files follows the data volume. With an explicit number of
+    ``partitions``, rows are range-partitioned on (partition value, key) instead.
     Dynamic partition overwrite replaces only the day folders present in
     ``df``: rerunning a load replaces its days instead of duplicating them.
     """
-    cols = [partition_col] + ([key_col] if key_col else [])
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    (df.repartitionByRange(n, *cols).write.mode(mode)
+    if partitions:
+        cols = [partition_col] + ([key_col] if key_col else [])
+        df = df.repartitionByRange(partitions, *cols)
+    else:
+        df = df.hint("rebalance", partition_col)
+    (df.write.mode(mode)
      .option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(path))
 
 

@@ -28,13 +28,12 @@ from growthlens.sources.tables import SCHEMAS
 def write_batch(df: DataFrame, batch_id: int, path: str, partition_cols=()) -> None:
     """Write one micro-batch's output under ``batch_id``, replacing a previous attempt.
 
-    With partition columns (a day), rows are range-partitioned on them first
-    so each task writes one or a few day folders.
+    With partition columns (a day), rows are gathered by them first; adaptive
+    execution merges light days into one task and splits a heavy one over several.
     """
     out = df.withColumn("batch_id", F.lit(batch_id).cast("long"))
     if partition_cols:
-        n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        out = out.repartitionByRange(n, *partition_cols)
+        out = out.hint("rebalance", *partition_cols)
     (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_cols, "batch_id").parquet(path))
 
@@ -44,7 +43,9 @@ def read_batches(spark: SparkSession, path: str, schema: StructType) -> DataFram
     full = StructType(list(schema.fields) + [StructField("batch_id", LongType())])
     try:
         return spark.read.schema(full).parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], full)
 
 
@@ -52,13 +53,13 @@ def source_stream(spark: SparkSession, source_dir: str, table: str,
                   max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the Parquet files of ``table`` as they land in ``source_dir``.
 
-    Files are matched by the table's name (``<table>*.parquet``), so one folder
-    can receive several tables.  The schema is declared, never inferred.
+    A table is a file or a folder of part files named ``<table>*.parquet``, so one
+    folder can receive several tables.  The schema is declared, never inferred.
     """
-    reader = spark.readStream.schema(SCHEMAS[table]).option("pathGlobFilter", f"{table}*.parquet")
+    reader = spark.readStream.schema(SCHEMAS[table])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(source_dir)
+    return reader.parquet(f"{source_dir}/{table}*.parquet")
 
 
 def run(stream: DataFrame, handler, checkpoint: str, available_now: bool = True,
