@@ -8,16 +8,45 @@ from __future__ import annotations
 
 import os
 import zlib
+from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tokenizers
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from growthlens.llm.storage import RunFolder
 
-_TEXTS_AT_ONCE = 1000
+_TEXTS_AT_ONCE = 2000
 _WORDS_KEPT = 600_000
+_MARK = "\x01"
+
+
+def _encode_words(tokenizer: tokenizers.Tokenizer, words: list[str]) -> Iterator[tuple[str, bytes]]:
+    """Each word with its ids as 32-bit integers.
+
+    A call costs the tokenizer more than a word does, so words go in together, each closed by a
+    character that is a token of its own between spaces. Words holding that character go alone.
+    """
+    for word in words:
+        if _MARK in word:
+            ids = tokenizer.encode(word, add_special_tokens=False).ids
+            yield word, np.array(ids, np.int32).tobytes()
+    words = [word for word in words if _MARK not in word]
+    mark, = tokenizer.encode(_MARK, add_special_tokens=False).ids
+    for start in range(0, len(words), 20_000):
+        part = words[start:start + 20_000]
+        found = tokenizer.encode_batch_fast(
+            ["".join(f"{word} {_MARK} " for word in part[at:at + 100])
+             for at in range(0, len(part), 100)], add_special_tokens=False)
+        ids = np.fromiter(chain.from_iterable(one.ids for one in found), np.int32)
+        ends = np.flatnonzero(ids == mark)
+        starts = np.r_[0, ends[:-1] + 1]
+        data = ids.tobytes()
+        for word, lo, hi in zip(part, (starts * 4).tolist(), (ends * 4).tolist(), strict=True):
+            yield word, data[lo:hi]
 
 
 def _encode(definition, end_id: int):
@@ -26,27 +55,27 @@ def _encode(definition, end_id: int):
         tokenizer = tokenizers.Tokenizer.from_str(definition.value)
         tokenizer.encode_special_tokens = True
         known: dict[str, bytes] = {}
-        end = np.array([end_id], np.int32).tobytes()
         for whole in batches:
             for at in range(0, whole.num_rows, _TEXTS_AT_ONCE):
                 batch = whole.slice(at, _TEXTS_AT_ONCE)
                 # The tokenizer drops white space and joins nothing across it, so a text's ids
                 # are those of its words.
-                texts = [(text or "").split(" ") for text in batch.column("text").to_pylist()]
+                texts = pc.replace_substring(batch.column("text").fill_null(""), "\n", " ")
+                texts = pc.split_pattern(texts, " ")
+                words = texts.flatten().dictionary_encode()
+                distinct = words.dictionary.to_pylist()
                 if len(known) > _WORDS_KEPT:
                     known = {}
-                new = list({word: None for words in texts for word in words if word not in known})
-                for start in range(0, len(new), 20_000):
-                    part = new[start:start + 20_000]
-                    for word, found in zip(part, tokenizer.encode_batch_fast(
-                            part, add_special_tokens=False)):
-                        known[word] = np.array(found.ids, np.int32).tobytes()
-                rows = [b"".join(map(known.__getitem__, words)) + end for words in texts]
-                starts = np.r_[0, np.cumsum([len(row) // 4 for row in rows])]
-                ids = pa.array(np.frombuffer(b"".join(rows), np.int32))
+                known.update(_encode_words(tokenizer, [w for w in distinct if w not in known]))
+                found = pa.array([known[word] for word in distinct],
+                                 pa.large_binary()).take(words.indices)
+                _, word_starts, data = found.buffers()
+                ends = (np.frombuffer(word_starts, np.int64) // 4)[texts.offsets.to_numpy()[1:]]
+                ids = np.insert(np.frombuffer(data or b"", np.int32), ends, end_id)
+                starts = pa.array(np.r_[0, ends + np.arange(1, len(ends) + 1)], pa.int32())
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id"), pa.ListArray.from_arrays(pa.array(starts, pa.int32()),
-                                                                      ids)], ["doc_id", "ids"])
+                    [batch.column("doc_id"), pa.ListArray.from_arrays(starts, pa.array(ids))],
+                    ["doc_id", "ids"])
     return run
 
 
