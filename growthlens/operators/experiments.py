@@ -551,14 +551,6 @@ FROM per_arm p LEFT JOIN best b USING (experiment)
 GROUP BY 1 ORDER BY 1
 """
 
-def _erfc_poly_sql() -> str:
-    from growthlens.functions.stats import ERFC_COEFFS
-    poly = str(ERFC_COEFFS[-1])
-    for c in reversed(ERFC_COEFFS[:-1]):
-        poly = f"{c} + t * ({poly})"
-    return poly
-
-
 AB_SIGNIFICANCE_SQL = f"""
 WITH s AS ({AB_EXPERIMENT_SUMMARY_SQL.replace('ORDER BY 1, 2', '')}),
 c AS (SELECT experiment, payments::DOUBLE AS x0, installs::DOUBLE AS n0 FROM s WHERE arm = 'CONTROL'),
@@ -571,9 +563,12 @@ j AS (
   SELECT experiment, arm, (x1 / n1 - x0 / n0) / sqrt(p * (1 - p) * (1 / n1 + 1 / n0)) AS z
   FROM v WHERE p * (1 - p) * (1 / n1 + 1 / n0) > 0
 ), za AS (
-  SELECT *, abs(z) / sqrt(2.0) AS a, 1.0 / (1.0 + 0.5 * abs(z) / sqrt(2.0)) AS t FROM z
+  SELECT *, abs(z) / sqrt(2.0) AS a FROM z
 ), pv AS (
-  SELECT experiment, arm, z, t * exp(-a * a + ({_erfc_poly_sql()})) AS p_value FROM za
+  SELECT experiment, arm, z, CASE WHEN a < 1e-5 THEN 1 - 2 * a / sqrt(pi()) ELSE
+    a * exp(-a * a) / pi() * (1 / (2 * a * a) + list_sum(list_transform(range(1, 13),
+      lambda n: exp(-n * n / 4.0) / (n * n / 4.0 + a * a))))
+    - CASE WHEN a < 2 * pi() THEN 2 / (exp(4 * pi() * a) - 1) ELSE 0 END END AS p_value FROM za
 )
 SELECT j.experiment, j.arm, round(pv.z, 3) AS z, round(pv.p_value, 4) AS p_value,
   round(pv.p_value, 4) < 0.05 AS significant

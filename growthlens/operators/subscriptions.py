@@ -206,11 +206,10 @@ def ltv_by_vintage(payments: DataFrame, as_of) -> DataFrame:
 def ltv_projection(payments: DataFrame, as_of, horizon: int = 12) -> DataFrame:
     """Twelve-month LTV per first-payment cohort: observed months plus a fitted geometric tail.
 
-    Revenue per cohort user in month offset t is modelled as r_t = r_last *
-    q^(t - last) beyond the last complete observed month, where the monthly
-    retention factor q is fitted across all cohorts as the ratio of summed
-    revenue in consecutive offsets (cohorts observed at both).  Months before
-    the month of ``as_of`` count as complete.
+    Months before the month of ``as_of`` count as complete. Two factors are fitted across all
+    cohorts as ratios of summed revenue in consecutive months: from the first month to the
+    second, where most users leave, and from each later month to the next. Beyond its last
+    complete month, a cohort's revenue follows these factors.
     """
     last = month_index(F.lit(resolve_as_of(None, as_of)))
     b = payment_population(payments, "billable").dropDuplicates(["payment_id"])
@@ -226,27 +225,36 @@ def ltv_projection(payments: DataFrame, as_of, horizon: int = 12) -> DataFrame:
                                                           F.lit(horizon - 1)))))
     cells = spine.join(rev, ["vintage", "offset"], "left").withColumn(
         "revenue", F.coalesce("revenue", F.lit(0)).cast("double"))
-    nxt = cells.select("vintage", (F.col("offset") - 1).alias("offset"),
-                       F.col("revenue").alias("rev_next"))
-    pairs = cells.join(nxt, ["vintage", "offset"]).where(F.col("offset") >= 1)
-    # One number fitted across all cohorts; read back as a literal for the tail.
-    q = pairs.agg((F.sum("rev_next") / F.sum("revenue")).alias("q")).first()["q"]
-    q = 0.0 if q is None else min(max(float(q), 0.0), 1.0)
-    per_cohort = cells.groupBy("vintage", "cohort_users").agg(
+    following = F.lead("revenue").over(Window.partitionBy("vintage").orderBy("offset"))
+    known = F.col("next").isNotNull()
+    per_cohort = cells.withColumn("next", following).groupBy("vintage", "cohort_users").agg(
         F.max("offset").alias("last_offset"), F.sum("revenue").alias("observed"),
-        F.max_by("revenue", "offset").alias("last_revenue"))
-    joined = per_cohort.withColumn("q", F.lit(q))
+        F.max_by("revenue", "offset").alias("last_revenue"),
+        F.sum(F.when(known & (F.col("offset") == 0), F.col("revenue"))).alias("first"),
+        F.sum(F.when(F.col("offset") == 0, F.col("next"))).alias("after_first"),
+        F.sum(F.when(known & (F.col("offset") > 0), F.col("revenue"))).alias("later"),
+        F.sum(F.when(F.col("offset") > 0, F.col("next"))).alias("after_later"))
+    # One row per calendar month is left, so a window over all of them is small.
+    every = Window.partitionBy()
+
+    def factor(after, before):
+        return F.coalesce(F.try_divide(F.sum(after).over(every), F.sum(before).over(every)),
+                          F.lit(0.0))
+
+    fitted = per_cohort.select("*", factor("after_first", "first").alias("q_first"),
+                               factor("after_later", "later").alias("q"))
     remaining = F.lit(horizon - 1) - F.col("last_offset")
-    # geometric tail: last * (q + q^2 + ... + q^remaining)
-    tail = F.when(F.col("q") >= 1.0, F.col("last_revenue") * remaining).otherwise(
-        F.col("last_revenue") * F.col("q") * (F.lit(1.0) - F.pow("q", remaining))
-        / (F.lit(1.0) - F.col("q")))
-    return joined.select(
+    step = F.when(F.col("last_offset") == 0, F.col("q_first")).otherwise(F.col("q"))
+    # 1 + q + ... + q^(remaining - 1)
+    months = F.when(F.col("q") == 1.0, remaining).otherwise(
+        (F.lit(1.0) - F.pow("q", remaining)) / (F.lit(1.0) - F.col("q")))
+    return fitted.select(
         month_from_index("vintage").alias("vintage"), "cohort_users",
         (F.col("last_offset") + 1).cast("int").alias("observed_months"),
         F.round(F.col("observed") / F.col("cohort_users"), 2).alias("ltv_observed"),
+        F.round("q_first", 4).alias("first_month_retention"),
         F.round("q", 4).alias("monthly_retention"),
-        F.round((F.col("observed") + F.when(remaining > 0, tail).otherwise(0.0))
+        F.round((F.col("observed") + F.col("last_revenue") * step * months)
                 / F.col("cohort_users"), 2).alias("ltv_12m"),
     ).orderBy("vintage")
 

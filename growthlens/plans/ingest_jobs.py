@@ -17,16 +17,22 @@ from growthlens.config import resolve_as_of, run_dir, shared_dir
 from growthlens.operators import ingest as ing
 from growthlens.operators import quality as qa
 from growthlens.operators import revenue as rv
-from growthlens.sources.tables import SCHEMAS, load_table
+from growthlens.sources.tables import SCHEMAS, load_table, read_stored
 from growthlens.sources.writers import write_partitioned, write_table
 
 
+_LAST_UPDATE = ("status_updated_at", "status_received_at", "status_update_id")
+
+
 def _out(spark, job, out_dir):
     return out_dir or run_dir(spark, job)
 
 
 def ingest_payments(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Clean payments table partitioned by day, plus a quarantine of invalid rows."""
+    """Clean payments table partitioned by day, plus a quarantine of invalid rows.
+
+    Loading again into the same ``out_dir`` keeps the statuses that updates have set there.
+    """
     out = _out(spark, "ingest_payments", out_dir)
     clean, bad = ing.clean_payments(load_table(spark, tables_dir, "payments"))
     # The table also records which status update it last applied (none yet).
@@ -34,6 +40,15 @@ def ingest_payments(spark: SparkSession, tables_dir: str, out_dir: str | None =
                            F.lit(None).cast("timestamp_ntz").alias("status_updated_at"),
                            F.lit(None).cast("timestamp_ntz").alias("status_received_at"),
                            F.lit(None).cast("bigint").alias("status_update_id"), "dt")
+    stored = read_stored(spark, f"{out}/payments")
+    if stored is not None:
+        shared_dir(spark)
+        applied = (stored.where(F.col("status_updated_at").isNotNull())
+                   .select("payment_id", F.struct("status", *_LAST_UPDATE).alias("applied"))
+                   .checkpoint())
+        tracked = tracked.join(applied, "payment_id", "left").select(*[
+            F.coalesce(f"applied.{c}", c).alias(c) if c in ("status", *_LAST_UPDATE) else c
+            for c in tracked.columns])
     write_partitioned(tracked, f"{out}/payments", "dt", key_col="payment_id")
     write_table(bad, f"{out}/payments_quarantine")
     cols = [f.name for f in SCHEMAS["payments"].fields] + ["dt"]
@@ -55,20 +70,27 @@ def apply_payment_updates(spark: SparkSession, table_path: str, updates: DataFra
     """Merge status webhooks into the day-partitioned payments table in place.
 
     The table is the one ``ingest_payments`` writes, which records the
-    update each row last applied.  Only the day folders holding updated
-    payments are rewritten (dynamic
-    partition overwrite).  Those rows are first materialised with
-    ``checkpoint()`` in the shared checkpoint folder, which cuts the plan's
-    dependency on the folders about to be replaced.  Updates for payments not
-    in the table are appended to the parked table, to be applied once their
-    payment lands.
+    update each row last applied.  Only the day folders of payments with a
+    newer update are rewritten (dynamic partition overwrite).  Those rows are
+    first materialised with ``checkpoint()`` in the shared checkpoint folder,
+    which cuts the plan's dependency on the folders about to be replaced.
+    Updates for payments not in the table are stored once in the parked
+    table, which every later call applies too, so they take effect after
+    their payment has landed.
     """
     shared_dir(spark)
     table = spark.read.parquet(table_path)
-    parked = updates.join(table.select("payment_id"), "payment_id", "left_anti")
-    parked.write.mode("append").parquet(parked_path)
-    ids = updates.select("payment_id").distinct()
-    touched = table.join(ids, "payment_id", "left_semi")
+    unmatched = updates.join(table.select("payment_id"), "payment_id", "left_anti").select(
+        *updates.columns).distinct()
+    parked = read_stored(spark, parked_path)
+    if parked is not None:
+        unmatched = unmatched.subtract(parked.select(*updates.columns))
+        updates = updates.unionByName(parked)
+    unmatched.write.mode("append").parquet(parked_path)
+    newer = F.col("status_updated_at").isNull() | (
+        F.struct("updated_at_ist", "received_at_ist", "update_id") > F.struct(*_LAST_UPDATE))
+    touched = table.select("payment_id", "dt", *_LAST_UPDATE).join(
+        updates.drop("status"), "payment_id").where(newer)
     days = [r["dt"] for r in touched.select("dt").distinct().collect()]
     if days:
         part = table.where(F.col("dt").isin(days))

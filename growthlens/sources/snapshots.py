@@ -15,7 +15,8 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
-from pyspark.sql.utils import AnalysisException
+
+from growthlens.sources.tables import read_stored
 
 LIVE = "live"
 SNAPSHOT = "snapshot"
@@ -38,11 +39,8 @@ def write_snapshot(df: DataFrame, snapshot_dir: str, report: str, as_of) -> int:
 
 def read_snapshot(spark: SparkSession, snapshot_dir: str, report: str) -> DataFrame | None:
     """The latest stored version of ``report`` (without bookkeeping columns), or None."""
-    try:
-        all_versions = spark.read.parquet(f"{snapshot_dir}/{report}")
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
+    all_versions = read_stored(spark, f"{snapshot_dir}/{report}")
+    if all_versions is None:
         return None
     latest = all_versions.agg(F.max("version")).first()[0]
     if latest is None:
@@ -88,7 +86,7 @@ def publish_reports(spark: SparkSession, builders: dict, inputs: dict[str, DataF
             return (name, "ok", rows, None)
         except Exception as exc:
             message = f"{type(exc).__name__}: {exc}".strip() or type(exc).__name__
-            return (name, "failed", None, message[:2000])
+            return (name, "failed", None, message)
 
     try:
         with ThreadPoolExecutor(max_workers=max(1, concurrency)) as pool:

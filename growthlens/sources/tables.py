@@ -18,6 +18,7 @@ from pyspark.sql.types import (
     StructType,
     TimestampNTZType,
 )
+from pyspark.sql.utils import AnalysisException
 
 
 def _schema(spec: str) -> StructType:
@@ -83,18 +84,13 @@ def load_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return conform(spark.read.parquet(table_path(tables_dir, name)), name)
 
 
-class Tables:
-    """Lazy access to the input tables under one folder.
-
-    ``Tables(spark, path).payments`` is the payments DataFrame; nothing is read
-    until an action runs, and each action scans only the columns it uses.
-    """
-
-    def __init__(self, spark: SparkSession, tables_dir: str):
-        self.spark = spark
-        self.tables_dir = tables_dir
-
-    def __getattr__(self, name: str) -> DataFrame:
-        if name in SCHEMAS:
-            return load_table(self.spark, self.tables_dir, name)
-        raise AttributeError(name)
+def read_stored(spark: SparkSession, path: str,
+                schema: StructType | None = None) -> DataFrame | None:
+    """A table that a job keeps under ``path``, or None before its first write."""
+    reader = spark.read.schema(schema) if schema else spark.read
+    try:
+        return reader.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None

@@ -20,9 +20,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
-from pyspark.sql.utils import AnalysisException
 
-from growthlens.sources.tables import SCHEMAS
+from growthlens.sources.tables import SCHEMAS, read_stored
 
 
 def write_batch(df: DataFrame, batch_id: int, path: str, partition_cols=()) -> None:
@@ -41,12 +40,8 @@ def write_batch(df: DataFrame, batch_id: int, path: str, partition_cols=()) -> N
 def read_batches(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """All batch outputs written so far (empty, with ``schema``, before the first batch)."""
     full = StructType(list(schema.fields) + [StructField("batch_id", LongType())])
-    try:
-        return spark.read.schema(full).parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.createDataFrame([], full)
+    stored = read_stored(spark, path, full)
+    return spark.createDataFrame([], full) if stored is None else stored
 
 
 def source_stream(spark: SparkSession, source_dir: str, table: str,

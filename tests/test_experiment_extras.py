@@ -3,8 +3,9 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from growthlens.functions.stats import erfc_py
+from growthlens.functions.stats import erfc
 from growthlens.operators import cohorts as co
 from growthlens.operators import experiments as ex
 from growthlens.operators import subscriptions as sb
@@ -57,9 +58,11 @@ def test_unknown_experiment_gives_no_rows(spark, sf_mid):
     assert fj.ab_trend_matrix(spark, sf_mid, as_of="2026-03-05", experiment=9999).count() == 0
 
 
-def test_erfc_approximation():
-    for z in np.linspace(0, 6, 121):
-        assert abs(erfc_py(z) - math.erfc(z)) <= 1.2e-7 * max(math.erfc(z), 1e-300) + 1e-15
+def test_erfc_is_exact_to_nine_digits(spark):
+    values = [0.0, 1e-7, 1e-5, 1e-3, *np.linspace(0.05, 10, 200).tolist(), None]
+    table = spark.createDataFrame([(z,) for z in values], "z double")
+    for z, found in table.select("z", erfc(F.col("z"))).collect():
+        assert found is None if z is None else found == pytest.approx(math.erfc(z), rel=1e-9)
 
 
 def _chi2_sf_reference(x, k):
