@@ -146,7 +146,9 @@ def cohort_performance(trials: DataFrame, payments: DataFrame, as_of, days: int
     between two weekly tables is needed.
     """
     as_of = resolve_as_of(None, as_of)
-    t = with_conversion(lookback(trials, "trial_payment_date", days, as_of), payments, within_days)
+    # A conversion is never earlier than its trial.
+    t = with_conversion(lookback(trials, "trial_payment_date", days, as_of),
+                        lookback(payments, "created_at_ist", days, as_of), within_days)
     g, c = is_green(), F.col("converted")
     ng = ~F.coalesce(g, F.lit(False))
     out = t.groupBy(week_start("trial_payment_date").alias("week_start")).agg(

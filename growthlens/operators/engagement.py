@@ -48,6 +48,19 @@ def event_days(activity: DataFrame, valid_only: bool = True) -> DataFrame:
         F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
 
 
+def event_flags(activity: DataFrame) -> DataFrame:
+    """Per user and day, 1 or 0 for an app open, a lesson start and a paid charge.
+
+    Repeated events change no flag, so they need not be removed first.
+    """
+    event = normalised_event()
+    names = {"app_opens": APP_OPEN, "lessons_started": LESSON_START,
+             "monthly_payments": MONTHLY_PAYMENT}
+    return (activity.where(event.isin(*names.values()))
+            .groupBy("user_id", F.to_date("ts").alias("dt"))
+            .agg(*[F.max((event == name).cast("int")).alias(c) for c, name in names.items()]))
+
+
 def user_activity_days(activity: DataFrame) -> DataFrame:
     """Valid events reduced to one row per user and day, for engagement and cohort jobs."""
     d = event_days(activity, valid_only=True)
@@ -105,7 +118,7 @@ def engagement_daily(activity: DataFrame, as_of, days: int = 7) -> DataFrame:
     user's anchor row counts them once.  One aggregate yields every offset.
     """
     as_of = resolve_as_of(None, as_of)
-    ud = _with_first_day(event_days(activity, valid_only=False), "monthly_payments", "anchor")
+    ud = _with_first_day(event_flags(activity), "monthly_payments", "anchor")
     off = F.datediff("dt", "anchor")
     reached = F.col("dt") <= F.lit(as_of)
     aggs = []
@@ -134,7 +147,7 @@ def engagement_weekly(activity: DataFrame, as_of, weeks: int = 4) -> DataFrame:
     counts users per week.
     """
     as_of = resolve_as_of(None, as_of)
-    ud = _with_first_day(event_days(activity, valid_only=False), "monthly_payments", "anchor")
+    ud = _with_first_day(event_flags(activity), "monthly_payments", "anchor")
     off = F.datediff("dt", "anchor")
     per_user = ud.groupBy("user_id", "anchor").agg(*[
         F.max(off.between(7 * w, 7 * w + 6) & (F.col("app_opens") > 0)).alias(f"o{w}")

@@ -37,9 +37,9 @@ def paid_plan_payments(payments: DataFrame) -> DataFrame:
     return payments.where(is_paid_plan()).dropDuplicates(["payment_id"])
 
 
-def coverage(payments: DataFrame) -> DataFrame:
-    """One row per (payment, covered month): user_id, month_idx, share of the payment's revenue."""
-    p = paid_plan_payments(payments).select(
+def coverage(paid: DataFrame) -> DataFrame:
+    """One row per (paid-plan charge, month): user_id, month_idx, share of the charge's revenue."""
+    p = paid.select(
         "user_id", month_index("created_at_ist").alias("start_idx"), months_covered().alias("n"),
         rupees().alias("revenue"))
     return p.select("user_id", F.explode(
@@ -49,13 +49,13 @@ def coverage(payments: DataFrame) -> DataFrame:
 
 def user_months(payments: DataFrame) -> DataFrame:
     """Distinct (user_id, month_idx) pairs of paid-plan coverage."""
-    return coverage(payments).select("user_id", "month_idx").distinct()
+    return coverage(payments.where(is_paid_plan())).select("user_id", "month_idx").distinct()
 
 
 def mrr(payments: DataFrame, as_of) -> DataFrame:
     """Monthly recurring revenue and covered subscribers, up to the month of ``as_of``."""
     last = month_index(F.lit(resolve_as_of(None, as_of)))
-    c = coverage(payments).where(F.col("month_idx") <= last)
+    c = coverage(paid_plan_payments(payments)).where(F.col("month_idx") <= last)
     out = c.groupBy("month_idx").agg(F.sum("share").alias("mrr"),
                                      F.count_distinct("user_id").alias("subscribers"))
     return out.select(month_from_index("month_idx").alias("month"), "mrr",
@@ -100,7 +100,7 @@ def monthly_churn(payments: DataFrame, as_of) -> DataFrame:
 def subscriber_tenure(payments: DataFrame, month, ordered: bool = True) -> DataFrame:
     """Subscribers paying in ``month`` by calendar months since their first paid-plan payment."""
     m = month_index(F.lit(as_month(month)))
-    p = paid_plan_payments(payments).select("user_id", month_index("created_at_ist").alias("mi"))
+    p = payments.where(is_paid_plan()).select("user_id", month_index("created_at_ist").alias("mi"))
     per_user = p.groupBy("user_id").agg(F.min("mi").alias("first"),
                                         F.max((F.col("mi") == m).cast("int")).alias("paid"))
     tenure = per_user.where(F.col("paid") == 1).select(

@@ -25,6 +25,7 @@ def _plan(df) -> str:
     (pj.rev_daily, "GreaterThanOrEqual(created_at_ist,2026-01-04T00:00)"),
     (pj.rev_weekly, "GreaterThanOrEqual(created_at_ist,2025-09-06T00:00)"),
     (cj.cohort_green_weekly, "GreaterThanOrEqual(trial_payment_date,2025-09-06)"),
+    (cj.cohort_performance, "GreaterThanOrEqual(created_at_ist,2025-09-06T00:00)"),
 ])
 def test_date_filter_is_pushed_to_parquet(spark, sf_small, job, filter_text):
     plan = _plan(job(spark, sf_small, as_of="2026-03-05"))
@@ -51,3 +52,11 @@ def test_aggregates_are_partial_before_the_shuffle(spark, sf_small):
     plan = _plan(fj.ab_experiment_summary(spark, sf_small, as_of="2026-03-05"))
     assert plan.count("HashAggregate") >= 2
     assert "partial_sum" in plan
+
+
+@pytest.mark.parametrize("job,key", [(cj.engagement_daily, "event_id"),
+                                     (cj.engagement_weekly, "event_id"),
+                                     (pj.monthly_churn, "payment_id"),
+                                     (pj.subscriber_tenure, "payment_id")])
+def test_reports_that_copies_cannot_change_read_no_row_key(spark, sf_small, job, key):
+    assert key not in _plan(job(spark, sf_small))
