@@ -68,7 +68,8 @@ def test_nearest_vectors_match_a_full_sort(spark, monkeypatch):
 
 
 def test_token_files_hold_all_ids_in_order(spark, scratch_dir):
-    texts = {7: "Hello,  World\nhello", 2: None, 5: "", 9: "it's <|endoftext|> É", 1: "a " * 3000}
+    texts = {7: "Hello,  World\nhello", 2: None, 5: "", 9: "it's <|endoftext|> É", 1: "a " * 3000,
+             3: "b\x01 \x01 c\x01d \n e\u0301"}
     table = spark.createDataFrame([(i, t, 3) for i, t in texts.items()], "doc_id long, text string, part int")
     token_store.write_tokens(table, f"{scratch_dir}/ids", token_store.tokenizer_path())
     stored = token_store.read_tokens(spark, f"{scratch_dir}/ids")
