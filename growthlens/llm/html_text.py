@@ -105,12 +105,16 @@ def page_blocks(page: str) -> Iterator[tuple[tuple[str, ...], bool, bool, str]]:
 
 
 def main_text(page: str, cut: set[str]) -> str:
-    """Text of all blocks but noise and the branches to cut, of the article if there is one."""
+    """Text of the article without noise, or of all blocks but noise and the branches to cut.
+
+    Branches are judged by what stands outside articles, so they say nothing about an article
+    that lies in one of them.
+    """
     blocks = [x for x in page_blocks(page) if not x[1]]
-    if any(article for _, _, article, _ in blocks):
-        blocks = [x for x in blocks if x[2]]
-    return "\n".join(text for path, _, _, text in blocks
-                     if not cut or not any("/".join(path[:i + 1]) in cut for i in range(len(path))))
+    own = [text for _, _, article, text in blocks if article]
+    return "\n".join(own or [
+        text for path, _, _, text in blocks
+        if not cut or not any("/".join(path[:i + 1]) in cut for i in range(len(path)))])
 
 
 def _digest(parts: list[str]) -> int:

@@ -31,6 +31,15 @@ def test_branches_equal_on_all_pages_of_a_site_are_cut(spark):
     assert found[51] == "Always the same\nStory 1\nCommon"
 
 
+def test_an_article_beside_a_fixed_line_is_kept(spark):
+    page = ("<p>Visitor {0}</p><div class=page><p>Always the same</p>"
+            "<article><p>Story {0}</p></article></div>")
+    rows = [(i, f"https://a.example/{i}", page.format(i)) for i in range(12)]
+    found = html_text.extract_text(spark.createDataFrame(
+        rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in found} == {i: f"Story {i}" for i in range(12)}
+
+
 def test_archives_hold_each_payload_once(spark, scratch_dir):
     rows = [(1, "http://a/ b", "<p>é</p>"), (2, None, "<p>é</p>"), (3, "http://c", None),
             (4, "http://d", ""), (5, "http://e", "x\r\n\r\nWARC/1.1\r\n\r\n"), (6, "http://f", "<p>é</p>")]
