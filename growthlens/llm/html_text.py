@@ -29,6 +29,7 @@ _PAGES_AT_ONCE = 500
 _TOKEN = re.compile(r"""<!--.*?(?:--!?>|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)"""
                     r"""((?:[^>"']|"[^"]*"|'[^']*')*)>|[^<]+|<""", re.S)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+_MAIN = re.compile(r"""\b(?:id|role)\s*=\s*(?:"main"|'main'|main(?![^\s/]))""", re.I)
 _WORD = re.compile(r"[A-Za-z][a-z]+|[A-Z]+(?![a-z])")
 _RAW = {"script", "style", "template", "noscript", "textarea", "title", "svg", "iframe", "object",
         "select", "button", "canvas", "math", "head"}
@@ -47,15 +48,54 @@ _NOISE = {"ad", "ads", "advert", "advertisement", "adverts", "banner", "breadcru
           "navigation", "newsletter", "notice", "pagination", "popup", "promo", "related",
           "replies", "search", "share", "sharing", "sidebar", "signup", "social", "sponsor",
           "sponsored", "subscribe", "toolbar", "widget"}
+#: What follows these in a name tells what an element has or lacks, not what it is.
+_HAVING = {"has", "with", "no", "without"}
+#: Names of single replies, which are often articles of their own.
+_REPLIES = {"comment", "comments", "replies"}
+_WHOLE = {"html", "body", "main", "article"}
 #: An opening tag of the same kind ends these.
 _CLOSED_BY = {"p": _BLOCKS - {"td", "th", "tr", "tbody", "thead", "tfoot", "caption"},
               "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"},
               "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}}
 
 
-def page_blocks(page: str) -> Iterator[tuple[tuple[str, ...], bool, bool, str]]:
-    """Blocks of text in page order: style path, named as noise, inside an article, text."""
-    stack: list[tuple[str, str, bool, bool]] = [("", "", False, False)]
+def _is_named_noise(names: str) -> bool:
+    """Whether a class, id or role names noise; `has-sidebar` and the like don't."""
+    for name in names.split():
+        for word in map(str.lower, _WORD.findall(name)):
+            if word in _HAVING:
+                break
+            if word in _NOISE:
+                return True
+    return False
+
+
+def page_blocks(page: str) -> list[tuple[tuple[str, ...], bool, bool, str]]:
+    """Blocks of text in page order: style path, noise, inside an article, text.
+
+    An element around an article can be named after its layout, as in `sidebar-left`. So if
+    elements named as noise hold articles, and no less text than stands outside all such
+    elements, they are taken for the page itself.
+    """
+    around: set[int] = set()
+    blocks = list(_named_blocks(page, around))
+    inside = outside = 0
+    for _, noise, _, text, named in blocks:
+        if not noise and not named:
+            outside += len(text)
+        elif not noise and around.issuperset(named):
+            inside += len(text)
+    wraps = around if inside >= outside else set()
+    return [(path, noise or not wraps.issuperset(named), article, text)
+            for path, noise, article, text, named in blocks]
+
+
+def _named_blocks(page: str, around: set[int]) -> Iterator[tuple]:
+    """Blocks with noise by tag only, and the places of the elements named as noise around them.
+
+    Adds to `around` those of these elements that hold an article.
+    """
+    stack: list[tuple[str, str, bool, bool, tuple[int, ...]]] = [("", "", False, False, ())]
     text: list[str] = []
     at, size = 0, len(page)
 
@@ -63,7 +103,7 @@ def page_blocks(page: str) -> Iterator[tuple[tuple[str, ...], bool, bool, str]]:
         words = " ".join(html.unescape("".join(text)).split())
         text.clear()
         if words:
-            yield tuple(x[1] for x in stack[1:]), stack[-1][2], stack[-1][3], words
+            yield tuple(x[1] for x in stack[1:]), stack[-1][2], stack[-1][3], words, stack[-1][4]
 
     while at < size:
         token = _TOKEN.match(page, at)
@@ -97,10 +137,16 @@ def page_blocks(page: str) -> Iterator[tuple[tuple[str, ...], bool, bool, str]]:
             stack.pop()
         names = " ".join(x for found in _NAMES.findall(token[3]) for x in found if x)
         words = {word.lower() for word in _WORD.findall(names)} if names else set()
-        _, _, noise, article = stack[-1]
-        noise |= (tag in _NOISE_TAGS or bool(words & _NOISE) or tag == "header" and not article)
-        article |= tag in ("article", "main") or "main" in words
-        stack.append((tag, f"{tag}.{'.'.join(sorted(words))}" if words else tag, noise, article))
+        _, _, noise, article, named = stack[-1]
+        noise |= tag in _NOISE_TAGS or tag == "header" and not article
+        main = tag in ("article", "main") or "main" in words and bool(_MAIN.search(token[3]))
+        if main and not noise and not words & _REPLIES:
+            around.update(named)
+        elif words & _NOISE and not main and tag not in _WHOLE and _is_named_noise(names):
+            named += (at,)
+        article |= main or "main" in words
+        stack.append((tag, f"{tag}.{'.'.join(sorted(words))}" if words else tag, noise, article,
+                      named))
     yield from block()
 
 

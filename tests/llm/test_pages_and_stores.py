@@ -20,6 +20,22 @@ def test_main_text_leaves_out_the_rest():
     assert html_text.main_text("<p>only&nbsp;text <", set()) == "only text <"
 
 
+def test_names_of_a_layout_do_not_make_a_page_noise():
+    story, rest = "<p>The whole story</p>", "<div class=sidebar>x</div><div id=comments>bad</div>"
+    for page in (f"<html class=no-banner><body class='has-sidebar menu-open'>{story}{rest}",
+                 f"<article class='post has-comments tag-social'>{story}{rest}</article>",
+                 f"<main class=search-results>{story}</main>{rest}",
+                 f"<div class='content with-sidebar'>{story}{rest}</div>",
+                 f"<div class='page sidebar-left'><article>{story}</article>{rest}</div><p>Site</p>",
+                 f"<div role=main class=sidebar-left>{story}{rest}</div>"):
+        assert html_text.main_text(page, set()) == "The whole story", page
+    teasers = "<div class=related><article>Other</article></div>"
+    replies = "<div id=comments><article class=comment-body>A much longer reply</article></div>"
+    for kind in ("div", "article"):
+        page = f"<{kind}>{story}</{kind}>{teasers}{replies}"
+        assert html_text.main_text(page, set()) == "The whole story"
+
+
 def test_branches_equal_on_all_pages_of_a_site_are_cut(spark):
     page = "<div class=top>Always the same</div><div class=story><p>Story {0}</p><p>Common</p></div>"
     rows = [(i, f"https://a.example/{i}", page.format(i), "x") for i in range(12)]
