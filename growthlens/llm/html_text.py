@@ -22,7 +22,7 @@ from growthlens.llm.storage import RunFolder
 LEAST_IMPORTANCE = 0.3
 #: Different pages that must have a branch before its importance can be judged.
 LEAST_PAGES = 8
-#: Branches that may be sent to every executor; beyond it pages are joined by host.
+#: Branches or blocks that may be sent to every executor; beyond it pages are joined by host.
 BROADCAST_ROWS = 100_000
 _PAGES_AT_ONCE = 500
 
@@ -168,8 +168,35 @@ def _digest(parts: list[str]) -> int:
     return int.from_bytes(found, "little", signed=True)
 
 
+_STYLES = pa.schema([
+    ("host", pa.string()), ("page", pa.int64()),
+    ("blocks", pa.list_(pa.struct([("place", pa.int64()), ("block", pa.int64()),
+                                   ("first", pa.bool_())]))),
+    ("branches", pa.list_(pa.struct([("branch", pa.string()), ("layout", pa.int64()),
+                                     ("content", pa.int64())])))])
+
+
+def _page_styles(host: str, blocks: list[tuple]) -> dict:
+    """Digests of a page's blocks, longest first, and of what each style branch holds."""
+    branches: dict[str, tuple[list[str], list[str]]] = {}
+    for path, _, _, text in blocks:
+        for depth in range(1, len(path) + 1):
+            layout, content = branches.setdefault("/".join(path[:depth]), ([], []))
+            layout.append("/".join(path[depth:]))
+            content.append(text)
+    found: dict[int, dict] = {}
+    places: set[int] = set()
+    for path, _, _, text in sorted(blocks, key=lambda x: -len(x[3])):
+        place, block = _digest(list(path)), _digest([*path, text])
+        found.setdefault(block, {"place": place, "block": block, "first": place not in places})
+        places.add(place)
+    return {"host": host, "page": _digest([text for *_, text in blocks]),
+            "blocks": list(found.values()),
+            "branches": [{"branch": branch, "layout": _digest(layout), "content": _digest(content)}
+                         for branch, (layout, content) in branches.items()]}
+
+
 def _styles(batches):
-    """What each style branch holds on each page: layout and content as digests."""
     for whole in batches:
         for at in range(0, whole.num_rows, _PAGES_AT_ONCE):
             rows = []
@@ -177,31 +204,41 @@ def _styles(batches):
             for host, page in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 # An article is what the page is about, however often it is copied.
                 blocks = [x for x in page_blocks(page or "") if not x[1] and not x[2]]
-                if not blocks:
-                    continue
-                branches: dict[str, tuple[list[str], list[str]]] = {}
-                for path, _, _, text in blocks:
-                    for depth in range(1, len(path) + 1):
-                        layout, content = branches.setdefault("/".join(path[:depth]), ([], []))
-                        layout.append("/".join(path[depth:]))
-                        content.append(text)
-                own = _digest([text for *_, text in blocks])
-                rows += [(host, branch, own, _digest(layout), _digest(content))
-                         for branch, (layout, content) in branches.items()]
+                if blocks:
+                    rows.append(_page_styles(host, blocks))
             if rows:
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(x) for x in zip(*rows)],
-                    ["host", "branch", "page", "layout", "content"])
+                yield pa.RecordBatch.from_pylist(rows, _STYLES)
+
+
+def _add_lists(pages: DataFrame, lists: DataFrame, name: str) -> DataFrame:
+    """Add the list `name` of each page's host, null if it has none."""
+    small = lists.agg(F.coalesce(F.sum(F.size(name)), F.lit(0))).first()[0] <= BROADCAST_ROWS
+    return pages.join(F.broadcast(lists) if small else lists, "host", "left")
 
 
-def low_branches(pages: DataFrame) -> DataFrame:
+def low_branches(pages: DataFrame, folder: RunFolder) -> DataFrame:
     """Style branches ``host, branch`` that hold much the same on all pages of their host.
 
     A branch's importance is the entropy of its layouts or of its contents over the host's
-    different pages, whichever is larger, as a share of the most it could be.
+    different pages, whichever is larger, as a share of the most it could be. Pages with the
+    same longest block are copies and count as one, or a story copied often would look like a
+    notice. Blocks that stand on every page with their place are notices and tell no pages apart.
     """
-    held = pages.mapInArrow(_styles, "host string, branch string, page long, layout long, "
-                                     "content long").distinct()
+    styles = folder.keep(pages.mapInArrow(
+        _styles, "host string, page long, blocks array<struct<place: long, block: long, "
+        "first: boolean>>, branches array<struct<branch: string, layout: long, content: long>>"),
+        "styles")
+    seen = (styles.select("host", F.inline("blocks")).groupBy("host", "place", "block")
+            .agg(F.count("*").alias("n"), F.count_if("first").alias("first")))
+    fixed = folder.keep(
+        seen.where(F.col("n") >= LEAST_PAGES)
+        .join(seen.groupBy("host", "place").agg(F.sum("first").alias("pages")), ["host", "place"])
+        .where("n = pages").groupBy("host").agg(F.collect_list("block").alias("fixed")), "fixed")
+    longest = F.expr("get(filter(blocks, x -> not coalesce(array_contains(fixed, x.block), false)),"
+                     " 0).block")
+    held = (_add_lists(styles, fixed, "fixed")
+            .select("host", F.coalesce(longest, "page").alias("page"), F.inline("branches"))
+            .distinct())
     total = held.groupBy("host", "branch").agg(F.count("*").alias("pages")).where(
         F.col("pages") >= LEAST_PAGES)
     for kind in ("layout", "content"):
@@ -236,11 +273,10 @@ def extract_text(pages: DataFrame) -> DataFrame:
                       F.lit(""))
     pages = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"),
                          F.col("html").cast("string"), host.alias("host"))
-    cut = RunFolder(pages.sparkSession, "page-text").keep(
-        low_branches(pages.select("host", "html")).groupBy("host")
-        .agg(F.collect_list("branch").alias("cut")), "cut")
-    small = cut.agg(F.coalesce(F.sum(F.size("cut")), F.lit(0))).first()[0] <= BROADCAST_ROWS
-    return (pages.join(F.broadcast(cut) if small else cut, "host", "left")
+    folder = RunFolder(pages.sparkSession, "page-text")
+    cut = folder.keep(low_branches(pages.select("host", "html"), folder).groupBy("host")
+                      .agg(F.collect_list("branch").alias("cut")), "cut")
+    return (_add_lists(pages, cut, "cut")
             .select("page_id", "url", "html", "cut")
             .mapInArrow(_extract, "page_id long, url string, text string"))
 

@@ -47,6 +47,16 @@ def test_branches_equal_on_all_pages_of_a_site_are_cut(spark):
     assert found[51] == "Always the same\nStory 1\nCommon"
 
 
+def test_copies_of_a_story_do_not_make_stories_a_notice(spark):
+    page = ("<div class=top>Always the same</div><div class=date>Day {0}</div>"
+            "<div class=story>The story number {1} of this site</div>")
+    rows = [(i, f"https://a.example/{i}", page.format(i, max(i, 80))) for i in range(100)]
+    found = html_text.extract_text(spark.createDataFrame(
+        rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in found} == {
+        i: f"Day {i}\nThe story number {max(i, 80)} of this site" for i in range(100)}
+
+
 def test_an_article_beside_a_fixed_line_is_kept(spark):
     page = ("<p>Visitor {0}</p><div class=page><p>Always the same</p>"
             "<article><p>Story {0}</p></article></div>")
