@@ -4,6 +4,7 @@ A short item hardly changes the signature of a whole document, so items are part
 their number of shingles, and for each partition the documents are read in windows of a size
 that fits its items. An item and a window are a candidate if their signatures (the smallest
 hash per bin) agree anywhere; then the item's shingles are counted exactly in the document.
+Items of very few shingles could be missed by signatures, so theirs are looked up one by one.
 """
 
 from __future__ import annotations
@@ -22,8 +23,29 @@ BINS = 64
 #: Characters of benchmark text sent to the executors at once. Larger benchmarks are searched
 #: for in several passes over the documents, so no item is left out.
 ITEMS_AT_ONCE = 16_000_000
+#: Items of up to so many shingles are found by any one of them instead of by signatures.
+FEW_SHINGLES = 8
 _TEXTS_AT_ONCE = 1000
 _NOTHING = np.iinfo(np.uint64).max
+_LOW = np.uint64((1 << 20) - 1)
+
+
+def _sorted_keys(keys: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Keys in order, the item of each, and which low bits occur among them."""
+    order = np.argsort(keys, kind="stable")
+    known = np.zeros(1 << 20, dtype=bool)
+    known[(keys & _LOW).astype(np.int64)] = True
+    return keys[order], owners[order], known
+
+
+def _look_up(values: np.ndarray, keys: np.ndarray, owners: np.ndarray,
+             known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places of all values that are keys, once for each item with that key, and the items."""
+    maybe = np.flatnonzero(known[(values & _LOW).astype(np.int64)])
+    lo = np.searchsorted(keys, values[maybe], side="left")
+    many = np.searchsorted(keys, values[maybe], side="right") - lo
+    item = owners[np.repeat(lo - np.cumsum(many) + many, many) + np.arange(many.sum())]
+    return np.repeat(maybe, many), item
 
 
 def index_items(ids: list[int], texts: list[str | None], size: int) -> SimpleNamespace:
@@ -31,22 +53,21 @@ def index_items(ids: list[int], texts: list[str | None], size: int) -> SimpleNam
     values, starts = shingles(pa.array(texts, pa.string()), size)
     sizes = np.diff(starts)
     widths = np.maximum(8, 2 ** np.ceil(np.log2(np.maximum(sizes, 1))).astype(np.int64))
+    owner = np.repeat(np.arange(len(sizes)), sizes)
+    few = sizes[owner] <= FEW_SHINGLES
     partitions = []
-    for width in np.unique(widths[sizes > 0]).tolist():
+    for width in np.unique(widths[sizes > FEW_SHINGLES]).tolist():
         keys, owners = [], []
-        for item in np.flatnonzero((widths == width) & (sizes > 0)).tolist():
+        for item in np.flatnonzero((widths == width) & (sizes > FEW_SHINGLES)).tolist():
             scrambled = mix(values[starts[item]:starts[item + 1]])
             least = np.full(BINS, _NOTHING)
             np.minimum.at(least, (scrambled >> np.uint64(58)).astype(np.int64), scrambled)
             keys.append(least[least != _NOTHING])
             owners.append(np.full(len(keys[-1]), item))
-        keys, owners = np.concatenate(keys), np.concatenate(owners)
-        order = np.argsort(keys, kind="stable")
-        known = np.zeros(1 << 20, dtype=bool)
-        known[(keys & np.uint64((1 << 20) - 1)).astype(np.int64)] = True
-        partitions.append((width, keys[order], owners[order], known))
+        partitions.append((width, *_sorted_keys(np.concatenate(keys), np.concatenate(owners))))
     return SimpleNamespace(ids=np.array(ids, np.int64), values=values, starts=starts, sizes=sizes,
-                           words=size, partitions=partitions)
+                           words=size, few=_sorted_keys(values[few], owner[few]),
+                           partitions=partitions)
 
 
 def window_signatures(runs: np.ndarray, width: int) -> np.ndarray:
@@ -67,18 +88,14 @@ def find_items(column: pa.Array, index: SimpleNamespace, percent: int) -> Iterat
     begin, end, before = find_words(data, starts)
     hashes = hash_words(data, begin, end, lower=True)
     runs = hash_runs(hashes, index.words)
-    candidates = []
-    for width, keys, owners, known in index.partitions:
-        # Windows may run across texts here; the exact count below is within one text.
-        signatures = window_signatures(runs, width).reshape(-1)
-        maybe = np.flatnonzero(known[(signatures & np.uint64((1 << 20) - 1)).astype(np.int64)])
-        lo = np.searchsorted(keys, signatures[maybe], side="left")
-        hi = np.searchsorted(keys, signatures[maybe], side="right")
-        hit = hi > lo
-        maybe, lo, hi = maybe[hit], lo[hit], hi[hit]
-        many = hi - lo
-        item = owners[np.repeat(lo - np.cumsum(many) + many, many) + np.arange(many.sum())]
-        window = np.repeat(maybe // BINS, many)
+    # Shingles may run across texts here; the exact count below is within one text.
+    place, item = _look_up(runs, *index.few)
+    candidates = [np.unique(np.stack([np.searchsorted(before, place, side="right") - 1, item], 1),
+                            axis=0)]
+    for width, *signed in index.partitions:
+        # So may windows.
+        place, item = _look_up(window_signatures(runs, width).reshape(-1), *signed)
+        window = place // BINS
         first = np.searchsorted(before, window * width, side="right") - 1
         last = np.searchsorted(before, np.minimum((window + 2) * width, len(hashes)) - 1,
                                side="right") - 1
@@ -89,15 +106,12 @@ def find_items(column: pa.Array, index: SimpleNamespace, percent: int) -> Iterat
     if len(short):
         # A text of very few words is a single shingle, as an item of few words is.
         whole, at = shingles(column.take(pa.array(short)), index.words)
-        single = np.flatnonzero(index.sizes == 1)
-        where = {int(index.values[index.starts[i]]): i for i in single.tolist()}
-        for text, value in zip(short.tolist(), whole[at[:-1]].tolist()):
-            if value in where:
-                i = where[value]
+        place, item = _look_up(whole, *index.few)
+        for text, i in zip(short[place].tolist(), item.tolist()):
+            if index.sizes[i] == 1:
                 yield text, int(index.ids[i]), 1, 1
     held, own = -1, None
-    pairs = np.unique(np.concatenate(candidates), axis=0).tolist() if candidates else []
-    for text, item in pairs:
+    for text, item in np.unique(np.concatenate(candidates), axis=0).tolist():
         if text != held:
             held = text
             own = np.unique(runs[before[text]:max(before[text],

@@ -3,6 +3,7 @@
 import os
 import random
 
+import pyarrow as pa
 import pytest
 from brute import shingle_set, similar_groups, without_repeats, words
 
@@ -99,6 +100,19 @@ def test_leaked_items_match_containment(spark, frame, docs, monkeypatch):
     assert decontamination.leaked_items(frame, table.where("false")).count() == 0
 
 
+def test_short_items_are_found_wherever_they_stand():
+    rng = random.Random(3)
+    texts = [" ".join(str(rng.randrange(10**6)) for _ in range(60)) for _ in range(300)]
+    for length in (5, 6, 12):
+        items = [" ".join(text.split()[i % 40:][:length]) for i, text in enumerate(texts)]
+        index = decontamination.index_items(list(range(300)), items, 5)
+        found = list(decontamination.find_items(pa.array(texts), index, 80))
+        assert found == [(i, i, length - 4, length - 4) for i in range(300)]
+    index = decontamination.index_items([1, 2, 3], ["Two words", "two WORDS", "two"], 5)
+    found = list(decontamination.find_items(pa.array(["two words", "two words more"]), index, 80))
+    assert found == [(0, 1, 1, 1), (0, 2, 1, 1)]
+
+
 def test_ids_equal_the_reference_encoder_and_decode_back(spark, frame, docs):
     import tiktoken
     path = byte_bpe.rank_path()
