@@ -1,7 +1,9 @@
 """Clean a corpus of documents in five stages and encode what is left.
 
 Each stage takes ``(spark, docs, sf_dir)`` and returns a DataFrame, which `run` writes as
-Parquet and reads again for the next one. All but the last return the columns of documents.
+Parquet and reads again for the next one. All but the last return the columns of documents and
+`ROW_KEY`, which the first stage adds: ids of documents can be null or repeated, so rows are told
+apart by this key alone.
 """
 
 from __future__ import annotations
@@ -12,26 +14,42 @@ from growthlens.llm import (byte_bpe, decontamination, jaccard_join, language_id
                             substring_dedup)
 from growthlens.llm.storage import RunFolder
 
+#: A number unique to each row of the corpus.
+ROW_KEY = "row_key"
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without any letter, which have no language; learn from all labels."""
+    # Written first, as the keys could differ each time they are computed.
+    docs = RunFolder(spark, "corpus-rows").keep(
+        docs.withColumn(ROW_KEY, F.monotonically_increasing_id()), "documents")
     model = language_id.train(docs, language_id.vocabulary_path())
-    known = (language_id.identify(docs, model).where(F.col("lang_pred") != language_id.UNKNOWN)
-             .select("doc_id"))
-    return docs.join(known, "doc_id", "left_semi")
+    known = (language_id.identify(_with_key_as_id(docs), model)
+             .where(F.col("lang_pred") != language_id.UNKNOWN))
+    return _rows_of(docs, known, "left_semi")
+
+
+def _with_key_as_id(docs: DataFrame) -> DataFrame:
+    return docs.withColumn("doc_id", F.col(ROW_KEY))
+
+
+def _rows_of(docs: DataFrame, found: DataFrame, how: str) -> DataFrame:
+    """Documents whose row key is, or is not, a ``doc_id`` of `found`."""
+    keys = found.select(F.col("doc_id").alias(ROW_KEY))
+    return docs.join(keys, ROW_KEY, how).select(docs.columns)
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of every group of near duplicates."""
-    groups = jaccard_join.near_duplicates(docs, size=5, percent=80)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi")
+    groups = jaccard_join.near_duplicates(docs, size=5, percent=80, id_col=ROW_KEY)
+    return _rows_of(docs, groups.where("doc_id = component_id"), "left_semi")
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages of 50 words or more that an earlier document has; drop emptied documents."""
-    cleaned = substring_dedup.remove_repeats(docs, 50).select(
-        "doc_id", F.col("text").alias("_text"), "n_words", "n_removed")
-    return (docs.join(cleaned, "doc_id").where("n_words = 0 or n_removed < n_words")
+    cleaned = substring_dedup.remove_repeats(docs, 50, id_col=ROW_KEY).select(
+        F.col("doc_id").alias(ROW_KEY), F.col("text").alias("_text"), "n_words", "n_removed")
+    return (docs.join(cleaned, ROW_KEY).where("n_words = 0 or n_removed < n_words")
             .withColumn("n_chars", F.when(F.col("n_removed") > 0, F.length("_text").cast("long"))
                         .otherwise(F.col("n_chars")))
             .withColumn("text", F.col("_text")).select(docs.columns))
@@ -40,8 +58,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark item."""
     items = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
-    leaks = decontamination.leaked_items(docs, items, size=5, percent=80)
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti")
+    leaks = decontamination.leaked_items(_with_key_as_id(docs), items, size=5, percent=80)
+    return _rows_of(docs, leaks, "left_anti")
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
