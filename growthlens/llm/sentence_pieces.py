@@ -37,25 +37,26 @@ class PieceModel:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of every text; null and empty texts have none."""
+        texts = texts.fill_null("")
         if self.apart:
-            words = self._marked_words(pc.if_else(pc.equal(texts, ""), None, texts))
+            words = self._marked_words(texts)
         else:
-            words = pa.ListArray.from_arrays(pa.array(np.arange(len(texts) + 1), pa.int32()),
-                                             texts.fill_null(""))
+            words = pa.ListArray.from_arrays(pa.array(np.arange(len(texts) + 1), pa.int32()), texts)
         table = words.flatten().dictionary_encode()
         found = self.library.encode(table.dictionary.to_pylist(), num_threads=1)
         if self.apart:
             found = [ids or self.lone_mark for ids in found]
+        # An empty text has one word without ids, not a lone marker.
+        starts = words.offsets.to_numpy() - words.offsets[0].as_py()
+        which = table.indices.to_numpy().copy()
+        which[starts[:-1][pc.equal(texts, "").to_numpy(zero_copy_only=False)]] = len(found)
+        found.append([])
         sizes = np.fromiter(map(len, found), np.int64, len(found))
         ids = pa.array([np.asarray(one, np.int32).tobytes() for one in found], pa.large_binary())
-        which = table.indices.to_numpy()
         ends = np.r_[0, np.cumsum(sizes[which])]
-        # Offsets of lists count from the first text of the part.
-        starts = words.offsets.to_numpy()
-        joined = ids.take(table.indices).buffers()[2]
+        joined = ids.take(pa.array(which)).buffers()[2]
         values = np.frombuffer(joined or b"", np.int32)[:ends[-1]]
-        return pa.ListArray.from_arrays(pa.array(ends[starts - starts[0]], pa.int32()),
-                                        pa.array(values))
+        return pa.ListArray.from_arrays(pa.array(ends[starts], pa.int32()), pa.array(values))
 
     def _marked_words(self, texts: pa.Array) -> pa.ListArray:
         """Each text's words without the marker that the library puts before every word.

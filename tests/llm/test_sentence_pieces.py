@@ -37,6 +37,14 @@ def test_ids_equal_the_library(spark, texts, library):
     assert sentence_pieces.encode_texts(docs.where("false"), path).count() == 0
 
 
+def test_parts_of_a_column(texts, library):
+    model = sentence_pieces.PieceModel(library.serialized_model_proto())
+    column = pa.array([t for _, t in texts])
+    for start in (1, 2, 700):
+        assert (model.encode(column.slice(start, 300)).to_pylist()
+                == [library.encode(t or "") for _, t in texts[start:start + 300]])
+
+
 def test_models_whose_pieces_cross_words_see_whole_texts(texts, library):
     model = sentence_pieces.PieceModel(library.serialized_model_proto())
     assert model.apart
