@@ -23,8 +23,10 @@ from pyspark.sql import DataFrame, SparkSession
 PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
            r"|\s+(?!\S)|\s+")
 _TEXT_AT_ONCE = 8_000_000
-_CHUNKS_KEPT = 600_000
-_NO_PAIR = np.iinfo(np.int64).max
+#: Characters of text whose ids an encoder remembers.
+_CHARS_KEPT = 4_000_000
+_PAIRS_AT_ONCE = 500_000
+_NO_PAIR = np.iinfo(np.int32).max
 
 
 def load_ranks(path: str) -> SimpleNamespace:
@@ -55,12 +57,15 @@ def load_ranks(path: str) -> SimpleNamespace:
     for token, rank in tokens.items():
         spelled[rank] = token
     return SimpleNamespace(top=top, spelled=spelled, early=early, keys=np.array(keys)[order],
-                           ranks=np.array(ranks)[order],
-                           single=np.array([tokens[bytes([b])] for b in range(256)]))
+                           ranks=np.array(ranks, np.int32)[order],
+                           single=np.array([tokens[bytes([b])] for b in range(256)], np.int32))
 
 
 def _pair_ranks(left: np.ndarray, right: np.ndarray, ranks: SimpleNamespace) -> np.ndarray:
-    key = left * ranks.top + right
+    if len(left) > _PAIRS_AT_ONCE:
+        return np.concatenate([_pair_ranks(left[at:at + _PAIRS_AT_ONCE], right[at:at + _PAIRS_AT_ONCE],
+                                           ranks) for at in range(0, len(left), _PAIRS_AT_ONCE)])
+    key = left.astype(np.int64) * ranks.top + right
     at = np.minimum(np.searchsorted(ranks.keys, key), len(ranks.keys) - 1)
     return np.where((ranks.keys[at] == key) & (left >= 0) & (right >= 0), ranks.ranks[at],
                     _NO_PAIR)
@@ -71,15 +76,16 @@ def merge_words(words: list[bytes], ranks: SimpleNamespace) -> tuple[np.ndarray,
     sizes = np.array([len(word) for word in words], dtype=np.int64)
     data = np.frombuffer(b"".join(words), dtype=np.uint8)
     n = len(data)
-    word = np.repeat(np.arange(len(words)), sizes)
-    token = np.r_[ranks.single[data], -1]
+    # 32 bits are enough for the positions of one part of a corpus and halve the memory.
+    word = np.repeat(np.arange(len(words), dtype=np.int32), sizes)
+    token = np.r_[ranks.single[data], np.int32(-1)]
     # Position n stands for "no neighbour".
-    after, before = np.arange(1, n + 2), np.arange(-1, n)
+    after, before = np.arange(1, n + 2, dtype=np.int32), np.arange(-1, n, dtype=np.int32)
     edge = np.flatnonzero(word[1:] != word[:-1]) if n else np.zeros(0, np.int64)
     after[edge], before[edge + 1], before[0], after[n] = n, n, n, n
     alive = np.ones(n + 1, dtype=bool)
     alive[n] = False
-    pair = np.r_[_pair_ranks(token[:n], token[after[:n]], ranks), _NO_PAIR]
+    pair = np.r_[_pair_ranks(token[:n], token[after[:n]], ranks), np.int32(_NO_PAIR)]
 
     places: dict[int, list[np.ndarray]] = {}
     turns: list[int] = []
@@ -99,7 +105,7 @@ def merge_words(words: list[bytes], ranks: SimpleNamespace) -> tuple[np.ndarray,
                 heapq.heappush(turns, key)
             places[key].append(at[lo:hi])
 
-    enter(np.arange(n))
+    enter(np.arange(n, dtype=np.int32))
     while turns:
         rank = heapq.heappop(turns)
         at = places.pop(rank)
@@ -142,6 +148,7 @@ class Encoder:
 
     def forget(self) -> None:
         self.number: dict[str, int] = {}
+        self.chars = 0
         self.ids, self.starts = np.zeros(0, np.int32), np.zeros(1, np.int64)
 
     def _learn(self, chunks: list[str]) -> None:
@@ -158,10 +165,11 @@ class Encoder:
         self.ids = np.concatenate([self.ids, joined.astype(np.int32)])
         for chunk in chunks:
             self.number[chunk] = len(self.number)
+            self.chars += len(chunk)
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, and each text's start among them."""
-        if len(self.number) > _CHUNKS_KEPT:
+        if self.chars > _CHARS_KEPT:
             self.forget()
         chunks = [self.cut.split(text) if text else [] for text in texts]
         new = {chunk: None for own in chunks for chunk in own if chunk not in self.number}
@@ -191,40 +199,45 @@ def _parts(texts: list[str]):
         yield start, len(texts)
 
 
-def _encode(ranks):
+def _spell(ids: pa.ListArray, ranks: SimpleNamespace) -> pa.Array:
+    spell = ranks.spelled.__getitem__
+    return pa.array([b"".join(map(spell, own.values.to_numpy().tolist())) if own.is_valid else None
+                     for own in ids], pa.binary())
+
+
+def _encode(ranks, decode: bool):
     def run(batches):
         encoder = Encoder(ranks.value)
         for batch in batches:
             texts = [text or "" for text in batch.column("text").to_pylist()]
             for lo, hi in _parts(texts):
                 ids, starts = encoder.encode(texts[lo:hi])
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").slice(lo, hi - lo),
-                     pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(ids))],
-                    ["doc_id", "ids"])
+                columns = {"doc_id": batch.column("doc_id").slice(lo, hi - lo),
+                           "ids": pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(ids))}
+                if decode:
+                    columns["decoded"] = _spell(columns["ids"], ranks.value)
+                yield pa.RecordBatch.from_pydict(columns)
     return run
 
 
 def _decode(ranks):
     def run(batches):
-        spell = ranks.value.spelled.__getitem__
         for batch in batches:
-            texts = [b"".join(map(spell, ids.values.to_numpy().tolist())) if ids.is_valid else None
-                     for ids in batch.column("ids")]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("ids"),
-                                              pa.array(texts, pa.binary())],
+                                              _spell(batch.column("ids"), ranks.value)],
                                              ["doc_id", "ids", "decoded"])
     return run
 
 
-def encode_texts(docs: DataFrame, rank_file: str) -> DataFrame:
+def encode_texts(docs: DataFrame, rank_file: str, decode: bool = False) -> DataFrame:
     """Return ``doc_id, ids``: the token ids of every whole text; a null text has none.
 
-    Texts that look like special tokens are ordinary text.
+    Texts that look like special tokens are ordinary text. With `decode`, a column ``decoded``
+    holds the bytes that the ids stand for, made in the same pass.
     """
     ranks = docs.sparkSession.sparkContext.broadcast(load_ranks(rank_file))
     return docs.select("doc_id", F.col("text").cast("string")).mapInArrow(
-        _encode(ranks), "doc_id long, ids array<int>")
+        _encode(ranks, decode), "doc_id long, ids array<int>" + (", decoded binary" if decode else ""))
 
 
 def decode_ids(encoded: DataFrame, rank_file: str) -> DataFrame:
@@ -241,7 +254,7 @@ def rank_path(folder: str | None = None) -> str:
 def token_digests(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Digests of every document's token ids and of the text they decode to."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    return decode_ids(encode_texts(docs, rank_path()), rank_path()).select(
+    return encode_texts(docs, rank_path(), decode=True).select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join("ids", " ").cast("binary"), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))

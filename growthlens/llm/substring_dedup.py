@@ -26,7 +26,7 @@ FILTER_BITS = 1 << 30
 _SLICES = 64
 _TEXTS_AT_ONCE = 2000
 #: Words in one FM-index; stretches around one anchor stay together.
-INDEX_WORDS = 1_500_000
+INDEX_WORDS = 400_000
 
 
 def _anchor_size(length: int) -> int:
@@ -207,7 +207,8 @@ def _search(length: int):
                     yield from close(held)
                     held, words, batch = [], 0, batch.slice(cut)
             held.append(batch)
-            words += batch.num_rows * (length + 4)
+            begin, _, _ = find_words(*text_bytes(batch.column("words")))
+            words += len(begin)
         if held:
             yield from close(held)
     return run
