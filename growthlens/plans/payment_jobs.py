@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from growthlens.config import resolve_as_of
+from growthlens.config import resolve_as_of, run_dir
 from growthlens.functions.dates import add_months
 from growthlens.operators import filters as flt
 from growthlens.operators import revenue as rv
 from growthlens.operators import subscriptions as sb
+from growthlens.sources.day_store import Load
+from growthlens.sources.payment_table import current_payments, upsert_payments
 from growthlens.sources.tables import load_table
 
 
@@ -71,8 +73,15 @@ def revenue_by_payment_number(spark: SparkSession, tables_dir: str, as_of=None)
     return rv.revenue_by_payment_number(_payments(spark, tables_dir), resolve_as_of(spark, as_of))
 
 
-def merge_payment_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rv.merge_payment_updates(_payments(spark, tables_dir), _updates(spark, tables_dir))
+def merge_payment_updates(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """Merge new payments and status updates into the payments table stored under `path`.
+
+    Without a path the table is a new one. Returns all stored payments with their current status.
+    """
+    load = Load(spark, path or run_dir(spark, "payment_table"))
+    upsert_payments(load, _payments(spark, tables_dir), _updates(spark, tables_dir))
+    load.commit()
+    return current_payments(spark, load.path)
 
 
 def late_refund_restatement(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from growthlens.config import run_dir
+from growthlens.sources.day_store import Load
+from growthlens.sources.payment_table import current_payments, upsert_payments
 from growthlens.sources.tables import load_table
 from growthlens.streaming import jobs as sj
 
@@ -47,6 +49,8 @@ def ingest_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_payment_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = run_dir(spark, "stream_payment_status")
-    payments = load_table(spark, tables_dir, "payments")
-    sj.start_payment_status(spark, payments, tables_dir, f"{out}/status", f"{out}/checkpoint")
-    return sj.read_payment_status(spark, payments, f"{out}/status")
+    load = Load(spark, f"{out}/table")
+    upsert_payments(load, load_table(spark, tables_dir, "payments"))
+    load.commit()
+    sj.start_payment_status(spark, tables_dir, load.path, f"{out}/checkpoint")
+    return current_payments(spark, load.path)

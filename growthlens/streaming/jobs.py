@@ -16,8 +16,10 @@ from growthlens.functions.rates import rate
 from growthlens.operators import ingest as ing
 from growthlens.operators.filters import MIN_AMOUNT, SUCCESS, TRIAL_DURATION, is_billable
 from growthlens.operators.funnel import DAILY_COUNTS
-from growthlens.operators.revenue import latest_updates, rupees
+from growthlens.operators.revenue import rupees
 from growthlens.operators.filters import valid_event
+from growthlens.sources.day_store import Load
+from growthlens.sources.payment_table import upsert_payments
 from growthlens.sources.tables import SCHEMAS
 from growthlens.streaming.batches import read_batches, run, source_stream, write_batch
 
@@ -174,45 +176,22 @@ def read_events(spark: SparkSession, out_dir: str) -> DataFrame:
 
 # -- payment status --------------------------------------------------------------------------
 
-_LATEST = StructType.fromJson({"type": "struct", "fields": [
-    {"name": n, "type": t, "nullable": True, "metadata": {}} for n, t in [
-        ("payment_id", "long"), ("updated_at_ist", "timestamp_ntz"),
-        ("received_at_ist", "timestamp_ntz"), ("update_id", "long"), ("status", "string")]]})
-
-
-def start_payment_status(spark: SparkSession, payments: DataFrame, source_dir: str, out_dir: str,
-                         checkpoint: str, available_now: bool = True,
-                         max_files_per_trigger: int | None = None):
-    """Apply status webhooks as they arrive; updates for unknown payments are parked.
+def start_payment_status(spark: SparkSession, source_dir: str, path: str, checkpoint: str,
+                         available_now: bool = True, max_files_per_trigger: int | None = None):
+    """Apply status updates as they arrive to the payments table stored under `path`.
 
-    Each batch keeps the latest update per payment (by updated time, then
-    received time, then update id) and writes it as that batch's output.
-    The current status is the maximum over all batch outputs, so an update
-    arriving after a newer one, or delivered twice, changes nothing.
+    Updates of payments that aren't stored yet wait there. An update counts only if it is newer
+    than the one its payment has, so a batch that comes late or twice does no harm.
     """
-    known = payments.select("payment_id").distinct()
-
     def handle(df: DataFrame, batch_id: int):
-        latest = df.groupBy("payment_id").agg(F.max(F.struct(
-            "updated_at_ist", "received_at_ist", "update_id", "status")).alias("u")).select(
-            "payment_id", "u.*")
-        write_batch(latest.join(known, "payment_id", "left_semi"), batch_id, out_dir)
-        write_batch(df.join(known, "payment_id", "left_anti"), batch_id, out_dir + "_parked")
+        load = Load(spark, path)
+        upsert_payments(load, updates=df)
+        load.commit()
 
     stream = source_stream(spark, source_dir, "payment_updates", max_files_per_trigger)
     return run(stream, handle, checkpoint, available_now, name="payment_status")
 
 
-def read_payment_status(spark: SparkSession, payments: DataFrame, out_dir: str) -> DataFrame:
-    """Payments (one row per id) with the status of their latest applied update."""
-    applied = read_batches(spark, out_dir, _LATEST).drop("batch_id")
-    latest = latest_updates(applied)
-    base = payments.dropDuplicates(["payment_id"])
-    merged = base.join(latest, "payment_id", "left")
-    return merged.select(*[F.coalesce("new_status", "status").alias("status") if c == "status"
-                           else F.col(c) for c in payments.columns], "status_updated_at")
-
-
 # Reference SQL for the final tables of the streams (the whole source, no look-back).
 DAILY_REVENUE_ALL_SQL = """
 SELECT created_at_ist::DATE AS dt,

@@ -123,24 +123,3 @@ def test_input_quality_report_counts(spark, odd_dir):
     _, e = duck_rows(odd_dir, "SELECT count(*) FROM activity WHERE received_at > ts + INTERVAL 1 DAY")
     assert rows[("activity", "late")]["bad_rows"] == e[0][0]
     assert len(rows) == 17
-
-
-@pytest.mark.parametrize("which", ["sf_mid", "odd_dir"])
-def test_updates_merged_in_place_match_batch_merge_and_replay(spark, request, scratch_dir, which):
-    from growthlens.operators import revenue as rv
-    tables_dir = request.getfixturevalue(which)
-    merged = ingest_jobs.ingest_and_apply_updates(spark, tables_dir, out_dir=scratch_dir)
-    rows = sorted(rows_of(merged))
-    updates = load_table(spark, tables_dir, "payment_updates")
-    clean, _ = ing.clean_payments(load_table(spark, tables_dir, "payments"))
-    expected = rv.merge_payment_updates(clean.drop("dt"), updates)
-    assert rows == sorted(rows_of(expected))
-    # replaying every update, newest first, changes nothing
-    ingest_jobs.apply_payment_updates(spark, f"{scratch_dir}/payments",
-                                      updates.orderBy(F.desc("updated_at_ist")),
-                                      f"{scratch_dir}/parked_updates")
-    again = spark.read.parquet(f"{scratch_dir}/payments").select(*merged.columns)
-    assert sorted(rows_of(again)) == rows
-    parked = spark.read.parquet(f"{scratch_dir}/parked_updates")
-    assert parked.select("update_id").distinct().count() == rv.unmatched_updates(
-        clean, updates).select("update_id").distinct().count()

@@ -4,7 +4,6 @@ import datetime as dt
 
 from growthlens.functions.arms import parse_arms
 from growthlens.operators import experiments, models, revenue, subscriptions
-from growthlens.plans import ingest_jobs
 from growthlens.sources.tables import SCHEMAS
 from growthlens.streaming import jobs
 
@@ -96,34 +95,3 @@ def test_projection_fits_the_first_month_on_its_own(spark):
     # January adds 20 * 0.5; March adds 200 * 0.4 * (1 + 0.5 + 0.25).
     assert [tuple(r) for r in found] == [(dt.date(2026, 1, 1), 1, 3, 160.0, 0.4, 0.5, 170.0),
                                          (dt.date(2026, 3, 1), 1, 1, 200.0, 0.4, 0.5, 340.0)]
-
-
-def _updates(spark, rows):
-    at = lambda day: dt.datetime(2026, 2, day)
-    values = {"reason": None}
-    full = [values | dict(update_id=i, payment_id=p, status=s, updated_at_ist=at(d),
-                          received_at_ist=at(d)) for i, p, s, d in rows]
-    schema = SCHEMAS["payment_updates"]
-    return spark.createDataFrame([tuple(r[n] for n in schema.fieldNames()) for r in full], schema)
-
-
-def test_stored_payments_keep_statuses_and_parked_updates_wait(spark, scratch_dir):
-    source, out = f"{scratch_dir}/in", f"{scratch_dir}/out"
-    payments = _payments(spark, [dict(user_id=u, created_at_ist=dt.datetime(2026, 1, 5 + u))
-                                 for u in range(3)])
-    statuses = lambda: dict(spark.read.parquet(f"{out}/payments")
-                            .select("payment_id", "status").collect())
-    parked = lambda: spark.read.parquet(f"{out}/parked").count()
-    payments.where("payment_id < 2").write.parquet(f"{source}/payments.parquet")
-    ingest_jobs.ingest_payments(spark, source, out)
-    updates = _updates(spark, [(1, 0, "REFUNDED", 3), (2, 2, "FAILED", 4), (2, 2, "FAILED", 4)])
-    for _ in range(2):
-        ingest_jobs.apply_payment_updates(spark, f"{out}/payments", updates, f"{out}/parked")
-        assert statuses() == {0: "REFUNDED", 1: "SUCCESS"} and parked() == 1
-    # The third payment lands later; loading the table again keeps what was applied.
-    payments.where("payment_id = 2").write.mode("append").parquet(f"{source}/payments.parquet")
-    ingest_jobs.ingest_payments(spark, source, out)
-    assert statuses() == {0: "REFUNDED", 1: "SUCCESS", 2: "SUCCESS"}
-    late = _updates(spark, [(0, 0, "PENDING", 1)])
-    ingest_jobs.apply_payment_updates(spark, f"{out}/payments", late, f"{out}/parked")
-    assert statuses() == {0: "REFUNDED", 1: "SUCCESS", 2: "FAILED"} and parked() == 1

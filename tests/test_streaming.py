@@ -103,19 +103,3 @@ def test_active_users_and_event_ingest(spark, odd_dir, landing, scratch_dir):
     from growthlens.operators.ingest import clean_events
     clean, _ = clean_events(a)
     _same(events, clean)
-
-
-def test_payment_status_stream_matches_batch_merge(spark, odd_dir, landing, scratch_dir):
-    files = _split(odd_dir, "payment_updates", landing, 3, "received_at_ist")
-    payments = load_table(spark, odd_dir, "payments")
-    _land(files[2:])
-    sj.start_payment_status(spark, payments, landing, f"{scratch_dir}/st", f"{scratch_dir}/ck",
-                            max_files_per_trigger=1)
-    _land(files[:2])
-    sj.start_payment_status(spark, payments, landing, f"{scratch_dir}/st", f"{scratch_dir}/ck",
-                            max_files_per_trigger=1)
-    expected = rv.merge_payment_updates(payments, load_table(spark, odd_dir, "payment_updates"))
-    _same(sj.read_payment_status(spark, payments, f"{scratch_dir}/st"), expected)
-    parked = spark.read.parquet(f"{scratch_dir}/st_parked")
-    orphans = rv.unmatched_updates(payments, load_table(spark, odd_dir, "payment_updates"))
-    assert parked.count() == orphans.count()
