@@ -11,7 +11,7 @@ whole number without grouping.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from growthlens.functions.rates import fixed, ratio
@@ -74,7 +74,37 @@ def short_date_label(value, style: str = "day_month") -> Column:
 
 
 def signed_label(value, unit: str = "pp", places: int = 1) -> Column:
-    """A difference with one explicit sign: ``+20.2pp``, ``-0.3pp``, ``+0.24%``."""
+    """A difference with one explicit sign: ``+20.2pp``, ``-0.3pp``, ``+0.24%``; ``-`` for null."""
     v = fixed(_c(value), places)
-    sign = F.when(v > 0, F.lit("+")).otherwise(F.lit(""))
-    return F.when(v.isNotNull(), F.concat(sign, v.cast("string"), F.lit(unit)))
+    sign = F.when(v >= 0, F.lit("+")).otherwise(F.lit(""))
+    return F.coalesce(F.concat(sign, v.cast("string"), F.lit(unit)), F.lit("-"))
+
+
+#: The styles a report can be labelled in, each a function of one column or, for ``percent``, of two.
+STYLES = {
+    "count": count_label,
+    "rupees": currency_label,
+    "percent": percent_label,
+    "month_day": lambda value: short_date_label(value, "month_day"),
+    "day_month": lambda value: short_date_label(value, "day_month"),
+    "numeric_date": lambda value: short_date_label(value, "numeric"),
+    "signed_points": signed_label,
+    "signed_percent": lambda value: signed_label(value, "%", 2),
+}
+
+
+def label_report(report: DataFrame, labels: dict[str, tuple[str, ...]]) -> DataFrame:
+    """Add display columns to a report.
+
+    `labels` gives each new column a style and the columns that it shows, for example
+    ``{"green_label": ("percent", "green", "trials")}``. An unknown style or column, a wrong
+    number of columns, or a label named like a column of the report fails.
+    """
+    added = {}
+    for name, (style, *columns) in labels.items():
+        missing = [column for column in columns if column not in report.columns]
+        if style not in STYLES or missing or name in report.columns or (
+                len(columns) != (2 if style == "percent" else 1)):
+            raise ValueError(f"can't label {name!r} in style {style!r} from {columns}")
+        added[name] = STYLES[style](*columns)
+    return report.withColumns(added)

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from growthlens.config import resolve_as_of, run_dir
 from growthlens.functions.dates import add_months
+from growthlens.operators import checkouts as co
 from growthlens.operators import filters as flt
+from growthlens.operators import forecast as fc
 from growthlens.operators import revenue as rv
 from growthlens.operators import subscriptions as sb
 from growthlens.sources.day_store import Load
@@ -84,6 +86,20 @@ def merge_payment_updates(spark: SparkSession, tables_dir: str, path: str | None
     return current_payments(spark, load.path)
 
 
+def checkout_recovery(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return co.checkout_recovery(rv.merge_payment_updates(_payments(spark, tables_dir),
+                                                         _updates(spark, tables_dir)))
+
+
+def double_charges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return co.double_charges(rv.merge_payment_updates(_payments(spark, tables_dir),
+                                                      _updates(spark, tables_dir)))
+
+
+def revenue_forecast(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    return fc.revenue_forecast(_payments(spark, tables_dir), resolve_as_of(spark, as_of))
+
+
 def late_refund_restatement(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rv.late_refund_restatement(_payments(spark, tables_dir), _updates(spark, tables_dir))
 

@@ -13,11 +13,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from growthlens.config import resolve_as_of, run_dir
-from growthlens.functions.labels import count_label, currency_label, short_date_label
+from growthlens.functions.labels import count_label, currency_label, label_report, short_date_label
+from growthlens.operators import anomalies as an
 from growthlens.operators import cohorts as co
 from growthlens.operators import experiments as ex
 from growthlens.operators import funnel as fn
 from growthlens.operators import growth as gr
+from growthlens.operators import lifecycle as lc
 from growthlens.operators import revenue as rv
 from growthlens.operators.filters import lookback
 from growthlens.sources.results import export_result_json, load_result_json
@@ -32,26 +34,29 @@ from growthlens.sources.tables import load_table
 MAX_LOOKBACK_DAYS = 180
 
 
-def dashboard_reports(as_of) -> dict:
-    """The dashboard reports as functions of ``{"funnel", "payments", "trials"}`` inputs."""
+def dashboard_reports(as_of, **span) -> dict:
+    """The dashboard reports as functions of ``{"funnel", "payments", "trials"}`` inputs.
+
+    ``days=n`` gives all of them a look-back of n days in place of their own.
+    """
     return {
-        "d0_daily_funnel": lambda i: fn.d0_daily_funnel(i["funnel"], as_of),
-        "d0_channel_funnel": lambda i: fn.d0_channel_funnel(i["funnel"], as_of),
-        "d0_weekly_funnel": lambda i: fn.d0_weekly_funnel(i["funnel"], as_of),
-        "d0_campaign_data": lambda i: fn.d0_campaign_data(i["funnel"], as_of),
-        "mkt_daily_channel": lambda i: fn.mkt_daily_channel(i["funnel"], as_of),
-        "mkt_revenue_daily": lambda i: rv.mkt_revenue_daily(i["payments"], as_of),
-        "mkt_weekly_channel": lambda i: fn.mkt_weekly_channel(i["funnel"], as_of),
-        "mkt_lang_data": lambda i: fn.mkt_lang_data(i["funnel"], as_of),
-        "rev_daily": lambda i: rv.rev_daily(i["payments"], as_of),
-        "rev_weekly": lambda i: rv.rev_weekly(i["payments"], as_of),
-        "rev_payment_method": lambda i: rv.rev_payment_method(i["payments"], as_of),
-        "rev_by_type": lambda i: rv.rev_by_type(i["payments"], as_of),
-        "rev_success_rate": lambda i: rv.rev_success_rate(i["payments"], as_of),
-        "rev_providers": lambda i: rv.rev_providers(i["payments"], as_of),
-        "cohort_green_weekly": lambda i: co.cohort_green_weekly(i["trials"], as_of),
-        "ab_experiment_summary": lambda i: ex.ab_experiment_summary(i["funnel"], as_of),
-        "ab_daily_trend": lambda i: ex.ab_daily_trend(i["funnel"], as_of),
+        "d0_daily_funnel": lambda i: fn.d0_daily_funnel(i["funnel"], as_of, **span),
+        "d0_channel_funnel": lambda i: fn.d0_channel_funnel(i["funnel"], as_of, **span),
+        "d0_weekly_funnel": lambda i: fn.d0_weekly_funnel(i["funnel"], as_of, **span),
+        "d0_campaign_data": lambda i: fn.d0_campaign_data(i["funnel"], as_of, **span),
+        "mkt_daily_channel": lambda i: fn.mkt_daily_channel(i["funnel"], as_of, **span),
+        "mkt_revenue_daily": lambda i: rv.mkt_revenue_daily(i["payments"], as_of, **span),
+        "mkt_weekly_channel": lambda i: fn.mkt_weekly_channel(i["funnel"], as_of, **span),
+        "mkt_lang_data": lambda i: fn.mkt_lang_data(i["funnel"], as_of, **span),
+        "rev_daily": lambda i: rv.rev_daily(i["payments"], as_of, **span),
+        "rev_weekly": lambda i: rv.rev_weekly(i["payments"], as_of, **span),
+        "rev_payment_method": lambda i: rv.rev_payment_method(i["payments"], as_of, **span),
+        "rev_by_type": lambda i: rv.rev_by_type(i["payments"], as_of, **span),
+        "rev_success_rate": lambda i: rv.rev_success_rate(i["payments"], as_of, **span),
+        "rev_providers": lambda i: rv.rev_providers(i["payments"], as_of, **span),
+        "cohort_green_weekly": lambda i: co.cohort_green_weekly(i["trials"], as_of, **span),
+        "ab_experiment_summary": lambda i: ex.ab_experiment_summary(i["funnel"], as_of, **span),
+        "ab_daily_trend": lambda i: ex.ab_daily_trend(i["funnel"], as_of, **span),
     }
 
 
@@ -119,6 +124,27 @@ def label_revenue_daily(spark: SparkSession, tables_dir: str, as_of=None) -> Dat
                     short_date_label("dt").alias("dt_label")).orderBy("dt")
 
 
+def label_cohort_performance(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """The weekly trial cohorts with labels for the week, the trials, the green share and the gap."""
+    report = co.cohort_performance(load_table(spark, tables_dir, "trials"),
+                                   load_table(spark, tables_dir, "payments"), resolve_as_of(spark, as_of))
+    return label_report(report, {"week_label": ("month_day", "week_start"),
+                                 "trials_label": ("count", "trials"),
+                                 "green_label": ("percent", "green", "trials"),
+                                 "gap_label": ("signed_points", "gap_pp")})
+
+
+def metric_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return an.flag_anomalies(an.watched_metrics(load_table(spark, tables_dir, "funnel"),
+                                                load_table(spark, tables_dir, "payments")))
+
+
+def user_lifecycle(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    return lc.user_lifecycle(*[load_table(spark, tables_dir, name) for name in
+                               ("acquisitions", "trials", "payments", "activity")],
+                             resolve_as_of(spark, as_of))
+
+
 def weekly_growth_summary(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     return gr.weekly_growth_summary(load_table(spark, tables_dir, "funnel"),
                                     load_table(spark, tables_dir, "payments"),

@@ -30,7 +30,6 @@ class Load:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, path
-        self.version = uuid.uuid4().hex
         stored = read_stored(spark, f"{path}/versions", StructType.fromDDL(_VERSIONS))
         rows = [] if stored is None else stored.groupBy("name", "dt").agg(
             F.max("number").alias("number"), F.max_by("version", "number").alias("version")).collect()
@@ -60,11 +59,12 @@ class Load:
         """Give the days exactly these rows; a day without rows becomes empty."""
         if "dt" not in rows.columns:
             rows = rows.withColumn("dt", F.lit(WHOLE))
-        path = f"{self.path}/{name}/version={self.version}-{len(self.changed)}"
+        version = uuid.uuid4().hex
         # Light days share a file and heavy ones are split; sorted rows let a reader skip days.
-        rows.hint("rebalance", "dt").sortWithinPartitions("dt").write.parquet(path)
+        rows.hint("rebalance", "dt").sortWithinPartitions("dt").write.parquet(
+            f"{self.path}/{name}/version={version}")
         for day in days:
-            self.current[name, day] = path.rsplit("=", 1)[1]
+            self.current[name, day] = version
             self.changed.add((name, day))
 
     def commit(self) -> None:

@@ -1,16 +1,16 @@
 """Fact tables with declared schemas.
 
-Each input is read as Parquet (a file or a folder of files, partitioned or not)
-and projected onto its declared schema.  The projection is a no-op cast when
-the stored types already match, so Parquet column pruning and filter pushdown
-still reach the scan.
+Each input is a table of the catalog or Parquet (a file or a folder of files, partitioned or not)
+and is projected onto its declared schema.  Columns whose stored type already matches are taken as
+they are, so column pruning and filter pushdown still reach the scan.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
+    DataType,
     DateType,
     LongType,
     StringType,
@@ -73,15 +73,37 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def conform(df: DataFrame, name: str) -> DataFrame:
-    """Project ``df`` onto the declared schema of table ``name``."""
-    schema = SCHEMAS[name]
-    return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+def _fitted(column: Column, stored: DataType, declared: DataType, name: str) -> Column:
+    """The column in its declared type; a value that the type can't hold fails the query."""
+    if stored == declared:
+        return column
+    value = column.try_cast(declared)
+    same = value.try_cast(stored).eqNullSafe(column)
+    wrong = F.concat(F.lit(f"{name} doesn't fit {declared.simpleString()}: "), column.cast("string"))
+    return F.when(same, value).otherwise(F.raise_error(wrong).cast(declared))
 
 
-def load_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read table ``name`` from ``tables_dir`` with its declared schema."""
-    return conform(spark.read.parquet(table_path(tables_dir, name)), name)
+def read_table(spark: SparkSession, source: str, schema: StructType) -> DataFrame:
+    """Read a table with exactly the declared columns and types.
+
+    `source` is a name in the catalog or, if it has a slash, the path of a Parquet file or folder.
+    Further stored columns are left out and never read. A missing table or column fails, as does
+    a stored value that would change in its declared type, whatever the session's ANSI setting.
+    """
+    df = spark.read.parquet(source) if "/" in source else spark.table(source)
+    stored = {field.name.lower(): field.dataType for field in df.schema.fields}
+    return df.select([_fitted(F.col(f"`{f.name}`"), stored.get(f.name.lower(), f.dataType),
+                              f.dataType, f.name).alias(f.name) for f in schema.fields])
+
+
+def load_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
+    """Read table ``name`` with its declared schema.
+
+    `tables` is a folder or, without a slash, a schema of the catalog: ``growth`` reads the tables
+    ``growth.payments``, ``growth.funnel`` and so on.
+    """
+    source = table_path(tables, name) if "/" in tables else f"{tables}.{name}"
+    return read_table(spark, source, SCHEMAS[name])
 
 
 def read_stored(spark: SparkSession, path: str,

@@ -1,18 +1,16 @@
 """Exactly-once micro-batch outputs for Structured Streaming jobs.
 
-Every job here runs a stateless ``foreachBatch`` that turns one micro-batch
-into a small result (additive partial sums, distinct user-days, latest
-status per payment) and writes it under ``batch_id=<n>`` of a Parquet
+Totals per day or hour are kept by Spark's own stateful aggregation: its state has one row per
+total, however many batches there are, and without a watermark a late row still reaches its own
+day. After each batch all totals are written anew, in place of older ones.
+
+Events and distinct user-days, of which there are too many for that, run a stateless
+``foreachBatch`` that writes each micro-batch's rows under ``batch_id=<n>`` of a Parquet
 table, overwriting only that batch's partitions.  Spark records a batch as
 done in the checkpoint only after ``foreachBatch`` returns, and replays it
 with the same id after a failure; the replay overwrites what the failed
 attempt wrote, so nothing is lost or counted twice.  Readers fold the batch
-outputs (sum, count distinct, max), which is associative, so late rows
-simply update their own day whenever they arrive.
-
-Keeping the per-batch outputs instead of Spark's state store avoids state
-that grows with the number of keys and needs no watermark, so no row is
-ever dropped as late.
+outputs, so late rows simply update their own day whenever they arrive.
 """
 
 from __future__ import annotations
@@ -44,6 +42,25 @@ def read_batches(spark: SparkSession, path: str, schema: StructType) -> DataFram
     return spark.createDataFrame([], full) if stored is None else stored
 
 
+def write_totals(totals: DataFrame, batch_id: int, path: str) -> None:
+    """Store the totals after one micro-batch, in place of those after the batch before the last.
+
+    There are few totals, so each version is one file, which appears as a whole; the version
+    before stays for readers until then. A replayed batch writes the same version again.
+    """
+    (totals.withColumn("batch_id", F.lit(batch_id).cast("long")).coalesce(1)
+     .write.mode("overwrite").parquet(f"{path}/turn={batch_id % 2}"))
+
+
+def read_totals(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The latest totals (none, with ``schema``, before the first batch)."""
+    stored = read_stored(spark, path, StructType([*schema.fields, StructField("batch_id", LongType())]))
+    if stored is None:
+        return spark.createDataFrame([], schema)
+    latest = stored.agg(F.max("batch_id")).first()[0]
+    return stored.where(F.col("batch_id") == latest).select(*schema.names)
+
+
 def source_stream(spark: SparkSession, source_dir: str, table: str,
                   max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the Parquet files of ``table`` as they land in ``source_dir``.
@@ -58,9 +75,10 @@ def source_stream(spark: SparkSession, source_dir: str, table: str,
 
 
 def run(stream: DataFrame, handler, checkpoint: str, available_now: bool = True,
-        processing_time: str | None = None, name: str | None = None):
+        processing_time: str | None = None, name: str | None = None, output_mode: str = "append"):
     """Start ``stream`` with ``foreachBatch(handler)``; with ``available_now`` wait until drained."""
-    writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
+    writer = (stream.writeStream.outputMode(output_mode).foreachBatch(handler)
+              .option("checkpointLocation", checkpoint))
     if name:
         writer = writer.queryName(name)
     if available_now:

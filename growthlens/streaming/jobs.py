@@ -3,7 +3,7 @@ event ingestion and payment status, each kept current as files arrive.
 
 Every job has a ``start_*`` function that wires the source stream to its
 ``foreachBatch`` handler (see ``growthlens.streaming.batches``) and a
-``read_*`` function that folds the batch outputs into the current table.
+``read_*`` function that returns the current table.
 """
 
 from __future__ import annotations
@@ -21,18 +21,19 @@ from growthlens.operators.filters import valid_event
 from growthlens.sources.day_store import Load
 from growthlens.sources.payment_table import upsert_payments
 from growthlens.sources.tables import SCHEMAS
-from growthlens.streaming.batches import read_batches, run, source_stream, write_batch
+from growthlens.streaming.batches import (read_batches, read_totals, run, source_stream, write_batch,
+                                          write_totals)
 
 # -- daily revenue -----------------------------------------------------------------------------
 
-_REVENUE_PARTS = StructType.fromJson({"type": "struct", "fields": [
+_REVENUE = StructType.fromJson({"type": "struct", "fields": [
     {"name": n, "type": t, "nullable": True, "metadata": {}} for n, t in [
         ("dt", "date"), ("trial", "long"), ("monthly", "long"), ("total", "long"),
         ("trial_txns", "long"), ("monthly_txns", "long"), ("txns", "long")]]})
 
 
-def revenue_parts(payments: DataFrame) -> DataFrame:
-    """Per-day billable revenue and counts of one batch of payment rows (additive)."""
+def revenue_totals(payments: DataFrame) -> DataFrame:
+    """Billable revenue and counts per day."""
     rev = rupees()
     trial, monthly = F.col("duration") == TRIAL_DURATION, F.col("duration") != TRIAL_DURATION
     return payments.where(is_billable()).groupBy(F.to_date("created_at_ist").alias("dt")).agg(
@@ -46,26 +47,24 @@ def revenue_parts(payments: DataFrame) -> DataFrame:
 def start_daily_revenue(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str,
                         available_now: bool = True, max_files_per_trigger: int | None = None):
     stream = source_stream(spark, source_dir, "payments", max_files_per_trigger)
-    return run(stream, lambda df, bid: write_batch(revenue_parts(df), bid, out_dir), checkpoint,
-               available_now, name="daily_revenue")
+    return run(revenue_totals(stream), lambda df, bid: write_totals(df, bid, out_dir), checkpoint,
+               available_now, name="daily_revenue", output_mode="complete")
 
 
 def read_daily_revenue(spark: SparkSession, out_dir: str) -> DataFrame:
-    parts = read_batches(spark, out_dir, _REVENUE_PARTS)
-    cols = [c for c in _REVENUE_PARTS.fieldNames() if c != "dt"]
-    return parts.groupBy("dt").agg(*[F.sum(c).cast("long").alias(c) for c in cols]).orderBy("dt")
+    return read_totals(spark, out_dir, _REVENUE).orderBy("dt")
 
 
 # -- provider health -------------------------------------------------------------------------
 
-_PROVIDER_PARTS = StructType.fromJson({"type": "struct", "fields": [
+_PROVIDERS = StructType.fromJson({"type": "struct", "fields": [
     {"name": n, "type": t, "nullable": True, "metadata": {}} for n, t in [
         ("provider", "string"), ("hour", "timestamp_ntz"), ("attempts", "long"),
         ("success", "long")]]})
 
 
-def provider_parts(payments: DataFrame) -> DataFrame:
-    """Per (provider, hour) attempts and successes of one batch (additive)."""
+def provider_totals(payments: DataFrame) -> DataFrame:
+    """Attempts and successes per provider and hour."""
     return (payments.where(F.col("amount") > MIN_AMOUNT)
             .groupBy(F.col("payment_provider").alias("provider"),
                      F.date_trunc("hour", "created_at_ist").cast("timestamp_ntz").alias("hour"))
@@ -76,26 +75,23 @@ def provider_parts(payments: DataFrame) -> DataFrame:
 def start_provider_health(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str,
                           available_now: bool = True, max_files_per_trigger: int | None = None):
     stream = source_stream(spark, source_dir, "payments", max_files_per_trigger)
-    return run(stream, lambda df, bid: write_batch(provider_parts(df), bid, out_dir), checkpoint,
-               available_now, name="provider_health")
+    return run(provider_totals(stream), lambda df, bid: write_totals(df, bid, out_dir), checkpoint,
+               available_now, name="provider_health", output_mode="complete")
 
 
 def read_provider_health(spark: SparkSession, out_dir: str) -> DataFrame:
-    parts = read_batches(spark, out_dir, _PROVIDER_PARTS)
-    out = parts.groupBy("provider", "hour").agg(F.sum("attempts").cast("long").alias("attempts"),
-                                                F.sum("success").cast("long").alias("success"))
-    return out.withColumn("success_rate", rate("success", "attempts", 1)).orderBy("provider", "hour")
+    return read_totals(spark, out_dir, _PROVIDERS).withColumn("success_rate", rate("success", "attempts", 1)).orderBy("provider", "hour")
 
 
 # -- daily funnel ----------------------------------------------------------------------------
 
-_FUNNEL_PARTS = StructType.fromJson({"type": "struct", "fields": [
+_FUNNEL = StructType.fromJson({"type": "struct", "fields": [
     {"name": n, "type": t, "nullable": True, "metadata": {}} for n, t in
     [("dt", "date")] + [(c, "long") for c in DAILY_COUNTS]]})
 
 
-def funnel_parts(funnel: DataFrame) -> DataFrame:
-    """Per install date sums of one batch of funnel rows (NULL when a count is all NULL)."""
+def funnel_totals(funnel: DataFrame) -> DataFrame:
+    """Funnel counts per install date (NULL when a count is all NULL)."""
     return funnel.groupBy(F.col("install_date").alias("dt")).agg(
         *[F.sum(c).alias(c) for c in DAILY_COUNTS])
 
@@ -103,13 +99,12 @@ def funnel_parts(funnel: DataFrame) -> DataFrame:
 def start_funnel_daily(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str,
                        available_now: bool = True, max_files_per_trigger: int | None = None):
     stream = source_stream(spark, source_dir, "funnel", max_files_per_trigger)
-    return run(stream, lambda df, bid: write_batch(funnel_parts(df), bid, out_dir), checkpoint,
-               available_now, name="funnel_daily")
+    return run(funnel_totals(stream), lambda df, bid: write_totals(df, bid, out_dir), checkpoint,
+               available_now, name="funnel_daily", output_mode="complete")
 
 
 def read_funnel_daily(spark: SparkSession, out_dir: str) -> DataFrame:
-    parts = read_batches(spark, out_dir, _FUNNEL_PARTS)
-    return parts.groupBy("dt").agg(*[F.sum(c).cast("long").alias(c) for c in DAILY_COUNTS]).orderBy("dt")
+    return read_totals(spark, out_dir, _FUNNEL).orderBy("dt")
 
 
 # -- daily active users ----------------------------------------------------------------------

@@ -106,9 +106,9 @@ def test_label_rules(spark):
         lb.short_date_label("d").alias("a"), lb.short_date_label("d", "month_day").alias("b"),
         lb.short_date_label("d", "numeric").alias("c")).first()
     assert (d["a"], d["b"], d["c"]) == ("3 Feb", "Feb 3", "02-03")
-    s = spark.createDataFrame([(20.2,), (-0.3,), (0.0,)], "v double").select(
+    s = spark.createDataFrame([(20.2,), (-0.3,), (0.0,), (None,)], "v double").select(
         lb.signed_label("v").alias("s")).collect()
-    assert [r["s"] for r in s] == ["+20.2pp", "-0.3pp", "0.0pp"]
+    assert [r["s"] for r in s] == ["+20.2pp", "-0.3pp", "+0.0pp", "-"]
     p = spark.createDataFrame([(1, 3), (1, 0), (2, None)], "a bigint, b bigint").select(
         lb.percent_label("a", "b").alias("p")).collect()
     assert [r["p"] for r in p] == ["33.3", "0", "0"]

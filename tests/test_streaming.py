@@ -12,7 +12,7 @@ from growthlens.operators import revenue as rv
 from growthlens.operators.filters import payment_population
 from growthlens.sources.tables import load_table
 from growthlens.streaming import jobs as sj
-from growthlens.streaming.batches import write_batch
+from growthlens.streaming.batches import write_totals
 
 from compare import rows_of
 
@@ -58,11 +58,23 @@ def test_daily_revenue_survives_restart(spark, odd_dir, landing, scratch_dir):
     _same(sj.read_daily_revenue(spark, out), expected)
 
 
+def test_stored_totals_dont_grow_with_batches(spark, odd_dir, landing, scratch_dir):
+    # Many small batches in random order, so that days are late all the time.
+    _land(_split(odd_dir, "payments", landing, 12, "payment_provider"))
+    out = f"{scratch_dir}/rev"
+    sj.start_daily_revenue(spark, landing, out, f"{scratch_dir}/ck", max_files_per_trigger=1)
+    expected = rv.daily_revenue(payment_population(load_table(spark, odd_dir, "payments"), "billable"))
+    _same(sj.read_daily_revenue(spark, out), expected)
+    files = [name for _, _, names in os.walk(out) for name in names if name.endswith(".parquet")]
+    assert len(files) == 2 and spark.read.parquet(out).count() <= 2 * expected.count()
+
+
 def test_replayed_batch_is_not_double_counted(spark, odd_dir, scratch_dir):
     payments = load_table(spark, odd_dir, "payments")
     out = f"{scratch_dir}/rev"
-    write_batch(sj.revenue_parts(payments), 0, out)
-    write_batch(sj.revenue_parts(payments), 0, out)
+    write_totals(sj.revenue_totals(payments.where("payment_id % 2 = 0")), 0, out)
+    write_totals(sj.revenue_totals(payments), 1, out)
+    write_totals(sj.revenue_totals(payments), 1, out)
     _same(sj.read_daily_revenue(spark, out), rv.daily_revenue(payment_population(payments, "billable")))
 
 
@@ -73,7 +85,7 @@ def test_provider_health_and_funnel_daily(spark, odd_dir, landing, scratch_dir):
                              max_files_per_trigger=1)
     got = sj.read_provider_health(spark, f"{scratch_dir}/ph")
     p = load_table(spark, odd_dir, "payments")
-    exp = sj.provider_parts(p).withColumn("success_rate", F.round(F.col("success") * 100.0 / F.col("attempts"), 1))
+    exp = sj.provider_totals(p).withColumn("success_rate", F.round(F.col("success") * 100.0 / F.col("attempts"), 1))
     assert got.count() == exp.count()
     assert sorted(rows_of(got.drop("success_rate"))) == sorted(rows_of(exp.drop("success_rate")))
     sj.start_funnel_daily(spark, landing, f"{scratch_dir}/fd", f"{scratch_dir}/ck2",
