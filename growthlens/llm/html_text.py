@@ -32,7 +32,7 @@ _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'
 _MAIN = re.compile(r"""\b(?:id|role)\s*=\s*(?:"main"|'main'|main(?![^\s/]))""", re.I)
 _WORD = re.compile(r"[A-Za-z][a-z]+|[A-Z]+(?![a-z])")
 _RAW = {"script", "style", "template", "noscript", "textarea", "title", "svg", "iframe", "object",
-        "select", "button", "canvas", "math", "head"}
+        "select", "button", "canvas", "head"}
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source",
          "track", "wbr"}
 _BLOCKS = {"address", "article", "aside", "blockquote", "body", "caption", "center", "dd",
@@ -48,6 +48,13 @@ _NOISE = {"ad", "ads", "advert", "advertisement", "adverts", "banner", "breadcru
           "navigation", "newsletter", "notice", "pagination", "popup", "promo", "related",
           "replies", "search", "share", "sharing", "sidebar", "signup", "social", "sponsor",
           "sponsored", "subscribe", "toolbar", "widget"}
+#: Words that say how or where something is shown. Inside an article a name counts only if it has
+#: no other words beside those above: `related-posts` is noise there, `related-work` is not.
+_SHOWN = {"area", "articles", "bar", "block", "body", "bottom", "box", "button", "buttons", "card",
+          "center", "column", "container", "content", "form", "header", "icons", "inline", "inner",
+          "item", "items", "label", "left", "link", "links", "list", "main", "media", "outer", "panel",
+          "post", "posts", "right", "section", "site", "slot", "small", "stories", "text", "thread",
+          "title", "top", "unit", "wrap", "wrapper"}
 #: What follows these in a name tells what an element has or lacks, not what it is.
 _HAVING = {"has", "with", "no", "without"}
 #: Names of single replies, which are often articles of their own.
@@ -59,10 +66,13 @@ _CLOSED_BY = {"p": _BLOCKS - {"td", "th", "tr", "tbody", "thead", "tfoot", "capt
               "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}}
 
 
-def _is_named_noise(names: str) -> bool:
+def _is_named_noise(names: str, in_article: bool) -> bool:
     """Whether a class, id or role names noise; `has-sidebar` and the like don't."""
     for name in names.split():
-        for word in map(str.lower, _WORD.findall(name)):
+        words = [word.lower() for word in _WORD.findall(name)]
+        if in_article and not _NOISE.union(_SHOWN).issuperset(words):
+            continue
+        for word in words:
             if word in _HAVING:
                 break
             if word in _NOISE:
@@ -142,7 +152,7 @@ def _named_blocks(page: str, around: set[int]) -> Iterator[tuple]:
         main = tag in ("article", "main") or "main" in words and bool(_MAIN.search(token[3]))
         if main and not noise and not words & _REPLIES:
             around.update(named)
-        elif words & _NOISE and not main and tag not in _WHOLE and _is_named_noise(names):
+        elif words & _NOISE and not main and tag not in _WHOLE and _is_named_noise(names, article):
             named += (at,)
         article |= main or "main" in words
         stack.append((tag, f"{tag}.{'.'.join(sorted(words))}" if words else tag, noise, article,

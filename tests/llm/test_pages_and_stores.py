@@ -36,6 +36,16 @@ def test_names_of_a_layout_do_not_make_a_page_noise():
         assert html_text.main_text(page, set()) == "The whole story"
 
 
+def test_an_article_keeps_what_is_only_named_like_noise():
+    kept = ("<h2 id=related-work>Related work</h2><p class=notice-period>Three months</p>"
+            "<section id='search-for-life'><p>Is there life?</p></section>"
+            "<p>So <math><mi>a</mi><mo>=</mo><mn>1</mn></math> holds</p>")
+    noise = ("<div class=related-posts>More</div><div id=share-buttons>Post it</div>"
+             "<div class='ad ad-slot-3'>Buy</div><section class=comments>Bad</section>")
+    assert html_text.main_text(f"<article>{kept}{noise}</article>", set()) == (
+        "Related work\nThree months\nIs there life?\nSo a=1 holds")
+
+
 def test_branches_equal_on_all_pages_of_a_site_are_cut(spark):
     page = "<div class=top>Always the same</div><div class=story><p>Story {0}</p><p>Common</p></div>"
     rows = [(i, f"https://a.example/{i}", page.format(i), "x") for i in range(12)]
