@@ -14,8 +14,8 @@ from growthlens.llm import (byte_bpe, decontamination, jaccard_join, language_id
                             substring_dedup)
 from growthlens.llm.storage import RunFolder
 
-#: A number unique to each row of the corpus.
-ROW_KEY = "row_key"
+#: A number unique to each row of the corpus. A column that has this name before is replaced.
+ROW_KEY = "_corpus_row"
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -23,8 +23,9 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     # Written first, as the keys could differ each time they are computed.
     docs = RunFolder(spark, "corpus-rows").keep(
         docs.withColumn(ROW_KEY, F.monotonically_increasing_id()), "documents")
-    model = language_id.train(docs, language_id.vocabulary_path())
-    known = (language_id.identify(_with_key_as_id(docs), model)
+    keyed = _with_key_as_id(docs)
+    model = language_id.train(keyed, language_id.vocabulary_path())
+    known = (language_id.identify(keyed, model)
              .where(F.col("lang_pred") != language_id.UNKNOWN))
     return _rows_of(docs, known, "left_semi")
 
@@ -36,7 +37,7 @@ def _with_key_as_id(docs: DataFrame) -> DataFrame:
 def _rows_of(docs: DataFrame, found: DataFrame, how: str) -> DataFrame:
     """Documents whose row key is, or is not, a ``doc_id`` of `found`."""
     keys = found.select(F.col("doc_id").alias(ROW_KEY))
-    return docs.join(keys, ROW_KEY, how).select(docs.columns)
+    return docs.join(keys, ROW_KEY, how).select([f"`{name}`" for name in docs.columns])
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -47,12 +48,14 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages of 50 words or more that an earlier document has; drop emptied documents."""
-    cleaned = substring_dedup.remove_repeats(docs, 50, id_col=ROW_KEY).select(
-        F.col("doc_id").alias(ROW_KEY), F.col("text").alias("_text"), "n_words", "n_removed")
-    return (docs.join(cleaned, ROW_KEY).where("n_words = 0 or n_removed < n_words")
-            .withColumn("n_chars", F.when(F.col("n_removed") > 0, F.length("_text").cast("long"))
-                        .otherwise(F.col("n_chars")))
-            .withColumn("text", F.col("_text")).select(docs.columns))
+    cleaned = substring_dedup.remove_repeats(docs, 50, id_col=ROW_KEY).where(
+        "n_words = 0 or n_removed < n_words")
+    changed = F.col("cleaned.n_removed") > 0
+    new = {"text": F.col("cleaned.text"), "n_chars": F.when(
+        changed, F.length("cleaned.text").cast("long")).otherwise(F.col("docs.n_chars"))}
+    return (docs.alias("docs").join(cleaned.alias("cleaned"), F.col(f"docs.{ROW_KEY}")
+                                    == F.col("cleaned.doc_id"))
+            .select([new.get(name, F.col(f"docs.`{name}`")).alias(name) for name in docs.columns]))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
