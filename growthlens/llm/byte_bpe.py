@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 #: How a text is split before merging; no merge crosses a split.
 PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
            r"|\s+(?!\S)|\s+")
-_TEXT_AT_ONCE = 8_000_000
+_TEXT_AT_ONCE = 4_000_000
 #: Characters of text whose ids an encoder remembers.
 _CHARS_KEPT = 4_000_000
 _PAIRS_AT_ONCE = 500_000
