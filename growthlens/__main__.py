@@ -15,10 +15,11 @@ import inspect
 
 from pyspark.sql import SparkSession
 
-from growthlens.plans import (cohort_jobs, funnel_jobs, ingest_jobs, model_jobs, payment_jobs,
-                              report_jobs, stream_jobs)
+from growthlens.plans import (backfill_jobs, cohort_jobs, funnel_jobs, ingest_jobs, model_jobs,
+                              payment_jobs, refresh_jobs, report_jobs, stream_jobs)
 
-MODULES = [funnel_jobs, payment_jobs, cohort_jobs, ingest_jobs, stream_jobs, report_jobs,
+MODULES = [funnel_jobs, payment_jobs, cohort_jobs, ingest_jobs, refresh_jobs, stream_jobs,
+           report_jobs, backfill_jobs,
            model_jobs]
 
 
