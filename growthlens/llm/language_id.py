@@ -20,19 +20,16 @@ from growthlens.llm.words import _stream, mix
 
 #: Labelled texts used per language, drawn by a hash of their id.
 SAMPLE_TEXTS = 200
-#: Longer words are cut, so that their probabilities stay within a double.
-LONGEST_WORD = 32
+#: Up to this length a word's probability stays within a double. Longer ones are scored one by
+#: one; only for fitting are they taken in parts of this length.
+SHORT_WORD = 32
 _ROUNDS = 3
 _WORDS_KEPT = 400_000
 UNKNOWN = "und"
 
 
 def _words(text: str) -> list[str]:
-    words = text.lower().split()
-    if any(len(word) > LONGEST_WORD for word in words):
-        words = [word[i:i + LONGEST_WORD] for word in words
-                 for i in range(0, len(word), LONGEST_WORD)]
-    return words
+    return text.lower().split()
 
 
 def load_pieces(path: str) -> SimpleNamespace:
@@ -40,7 +37,7 @@ def load_pieces(path: str) -> SimpleNamespace:
     model = sentencepiece.SentencePieceProcessor(model_file=path)
     pieces = [model.id_to_piece(i).lower() for i in range(model.get_piece_size())
               if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i))]
-    pieces = sorted({piece for piece in pieces if 0 < len(piece) <= LONGEST_WORD})
+    pieces = sorted({piece for piece in pieces if piece})
     longest = max(map(len, pieces))
     factors = _stream(longest, 7)
     hashes = np.array([int(sum(int(f) * ord(c) for f, c in zip(factors, piece))
@@ -51,6 +48,15 @@ def load_pieces(path: str) -> SimpleNamespace:
     return SimpleNamespace(hashes=hashes[order], longest=longest, factors=factors, known=known)
 
 
+def _matches(totals: np.ndarray, length: int, pieces: SimpleNamespace):
+    """Which of these hashed stretches of `length` characters are pieces, and which ones."""
+    key = totals + np.uint64(length << 56)
+    maybe = np.flatnonzero(pieces.known[(mix(key) >> np.uint64(44)).astype(np.int64)])
+    piece = np.minimum(np.searchsorted(pieces.hashes, key[maybe]), len(pieces.hashes) - 1)
+    found = pieces.hashes[piece] == key[maybe]
+    return maybe[found], piece[found]
+
+
 def build_lattice(words: list[str], pieces: SimpleNamespace) -> SimpleNamespace:
     """All places where a piece fits into a word, in steps that can be taken at once.
 
@@ -71,11 +77,7 @@ def build_lattice(words: list[str], pieces: SimpleNamespace) -> SimpleNamespace:
                 break
             at = starts[live] + offset
             total = total + codes[at + length - 1] * pieces.factors[length - 1]
-            key = total + np.uint64(length << 56)
-            maybe = np.flatnonzero(pieces.known[(mix(key) >> np.uint64(44)).astype(np.int64)])
-            piece = np.minimum(np.searchsorted(pieces.hashes, key[maybe]), len(pieces.hashes) - 1)
-            found = pieces.hashes[piece] == key[maybe]
-            maybe, piece = maybe[found], piece[found]
+            maybe, piece = _matches(total, length, pieces)
             if length == 1:
                 every = np.full(len(live), len(pieces.hashes))
                 every[maybe] = piece
@@ -141,7 +143,9 @@ def _count_words(batches):
         counts: dict[tuple[str, str], int] = {}
         for language, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
             for word in _words(text):
-                counts[language, word] = counts.get((language, word), 0) + 1
+                for at in range(0, len(word), SHORT_WORD):
+                    part = language, word[at:at + SHORT_WORD]
+                    counts[part] = counts.get(part, 0) + 1
         if counts:
             language, word = zip(*counts)
             yield pa.RecordBatch.from_arrays(
@@ -172,10 +176,47 @@ def train(labelled: DataFrame, vocabulary: str, texts_per_language: int = SAMPLE
     return fit(counts, {lang: n / total for lang, n in sizes.items()}, load_pieces(vocabulary))
 
 
+def score_long_word(word: str, model: SimpleNamespace) -> np.ndarray:
+    """The logarithm of a word's probability in each language, for a word of any length.
+
+    The forward sums go from character to character and are rescaled at each.
+    """
+    pieces = model.pieces
+    codes = np.frombuffer(("▁" + word).encode("utf-32-le"), np.uint32).astype(np.uint64)
+    # Sums for the places up to the longest piece ahead; the first one is always scaled to 1.
+    ahead = np.zeros((pieces.longest, model.chances.shape[1]))
+    score = np.zeros(model.chances.shape[1])
+    for start in range(0, len(codes), 10_000):
+        part = min(10_000, len(codes) - start)
+        chances = np.zeros((part, *ahead.shape))
+        chances[:, 0] = model.chances[-1]
+        total = np.zeros(part, np.uint64)
+        for length in range(1, min(pieces.longest, len(codes) - start) + 1):
+            total = total[:len(codes) - start - length + 1]
+            at = start + length - 1
+            total = total + codes[at:at + len(total)] * pieces.factors[length - 1]
+            where, piece = _matches(total, length, pieces)
+            chances[where, length - 1] = model.chances[piece]
+        scales = np.empty((part, len(score)))
+        for i in range(part):
+            ahead += chances[i]
+            scales[i] = ahead[0]
+            ahead /= scales[i]
+            ahead[:-1] = ahead[1:]
+            ahead[-1] = 0
+        score += np.log(scales).sum(axis=0)
+    return score
+
+
 def score_words(words: list[str], model: SimpleNamespace) -> np.ndarray:
     """The logarithm of each word's probability in each language."""
-    lattice = build_lattice(words, model.pieces)
-    return np.log(np.maximum(forward(lattice, model.chances)[lattice.last], 1e-300))
+    lattice = build_lattice([word if len(word) <= SHORT_WORD else "" for word in words],
+                            model.pieces)
+    scores = np.log(np.maximum(forward(lattice, model.chances)[lattice.last], 1e-300))
+    for i, word in enumerate(words):
+        if len(word) > SHORT_WORD:
+            scores[i] = score_long_word(word, model)
+    return scores
 
 
 def _identify(model):
