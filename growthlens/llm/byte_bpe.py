@@ -19,10 +19,13 @@ import pyspark.sql.functions as F
 import regex
 from pyspark.sql import DataFrame, SparkSession
 
+from growthlens.llm.batches import text_slices
+
 #: How a text is split before merging; no merge crosses a split.
 PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
            r"|\s+(?!\S)|\s+")
-_TEXT_AT_ONCE = 4_000_000
+#: Bytes of text that an encoder works on at a time, or one text.
+_TEXT_AT_ONCE = 2_000_000
 #: Characters of text whose ids an encoder remembers.
 _CHARS_KEPT = 4_000_000
 _PAIRS_AT_ONCE = 500_000
@@ -188,17 +191,6 @@ def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.arange(total[-1] if len(total) else 0) + np.repeat(starts - total + sizes, sizes)
 
 
-def _parts(texts: list[str]):
-    start, length = 0, 0
-    for i, text in enumerate(texts):
-        length += len(text)
-        if length > _TEXT_AT_ONCE:
-            yield start, i + 1
-            start, length = i + 1, 0
-    if start < len(texts):
-        yield start, len(texts)
-
-
 def _spell(ids: pa.ListArray, ranks: SimpleNamespace) -> pa.Array:
     spell = ranks.spelled.__getitem__
     return pa.array([b"".join(map(spell, own.values.to_numpy().tolist())) if own.is_valid else None
@@ -208,15 +200,13 @@ def _spell(ids: pa.ListArray, ranks: SimpleNamespace) -> pa.Array:
 def _encode(ranks, decode: bool):
     def run(batches):
         encoder = Encoder(ranks.value)
-        for batch in batches:
-            texts = [text or "" for text in batch.column("text").to_pylist()]
-            for lo, hi in _parts(texts):
-                ids, starts = encoder.encode(texts[lo:hi])
-                columns = {"doc_id": batch.column("doc_id").slice(lo, hi - lo),
-                           "ids": pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(ids))}
-                if decode:
-                    columns["decoded"] = _spell(columns["ids"], ranks.value)
-                yield pa.RecordBatch.from_pydict(columns)
+        for batch in text_slices(batches, limit=_TEXT_AT_ONCE):
+            ids, starts = encoder.encode([text or "" for text in batch.column("text").to_pylist()])
+            columns = {"doc_id": batch.column("doc_id"),
+                       "ids": pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(ids))}
+            if decode:
+                columns["decoded"] = _spell(columns["ids"], ranks.value)
+            yield pa.RecordBatch.from_pydict(columns)
     return run
 
 
