@@ -36,11 +36,12 @@ def _encode_words(tokenizer: tokenizers.Tokenizer, words: list[str]) -> Iterator
             yield word, np.array(ids, np.int32).tobytes()
     words = [word for word in words if _MARK not in word]
     mark, = tokenizer.encode(_MARK, add_special_tokens=False).ids
+    close = f" {_MARK} "
     for start in range(0, len(words), 20_000):
         part = words[start:start + 20_000]
         found = tokenizer.encode_batch_fast(
-            ["".join(f"{word} {_MARK} " for word in part[at:at + 100])
-             for at in range(0, len(part), 100)], add_special_tokens=False)
+            [close.join([*part[at:at + 100], ""]) for at in range(0, len(part), 100)],
+            add_special_tokens=False)
         ids = np.fromiter(chain.from_iterable(one.ids for one in found), np.int32)
         ends = np.flatnonzero(ids == mark)
         starts = np.r_[0, ends[:-1] + 1]
@@ -63,7 +64,7 @@ def _encode(definition, end_id: int):
                 texts = pc.replace_substring(batch.column("text").fill_null(""), "\n", " ")
                 texts = pc.split_pattern(texts, " ")
                 words = texts.flatten().dictionary_encode()
-                distinct = words.dictionary.to_pylist()
+                distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
                 if len(known) > _WORDS_KEPT:
                     known = {}
                 known.update(_encode_words(tokenizer, [w for w in distinct if w not in known]))
