@@ -252,62 +252,86 @@ def _trial_pipeline():
     return pipe, assembler, lr
 
 
+CHURN_FEATURES = ["active_days", "opens", "lessons", "plan_len", "days_left", "payment_no", "green"]
+
+
+def churn_snapshots(payments: DataFrame, activity: DataFrame, trials: DataFrame, as_of,
+                    grace_days: int = 7, window_days: int = 14, every_days: int = 28) -> DataFrame:
+    """Running paid plans as they stood at `as_of` and every `every_days` before.
+
+    A row describes one plan on one ``decision_date`` by what was known then: app use in the
+    `window_days` before it, days left, plan length, payments so far and the trial's green flag.
+    Plans renewed by then are left out. ``churned`` is 0 if another paid plan starts by
+    `grace_days` after the end, 1 if none does, and null while that is open at `as_of`.
+    """
+    if window_days > every_days:
+        raise ValueError("window_days must not exceed every_days")
+    as_of = resolve_as_of(None, as_of)
+    today = F.lit(as_of)
+    length = F.expr("try_cast(trim(duration) AS INT)")
+    paid = payments.where(is_paid_plan() & (F.to_date("created_at_ist") <= today))
+    plans = paid.dropDuplicates(["payment_id"]).select(
+        "payment_id", "user_id", F.to_date("created_at_ist").alias("start"),
+        F.when(length > 0, length).otherwise(30).alias("plan_days"))
+    own = Window.partitionBy("user_id").orderBy("start", "payment_id")
+    plans = (plans.withColumn("period_end", F.date_add("start", F.col("plan_days")))
+             .withColumn("next_start", F.lead("start").over(own))
+             .withColumn("payment_no", F.row_number().over(own)))
+    # Decision dates are numbered backwards from as_of.
+    newest = F.greatest(F.lit(0), F.floor(F.datediff(today, "period_end") / every_days) + 1)
+    oldest = F.floor((F.datediff(today, "start") - 1) / every_days)
+    rows = (plans.where(newest <= oldest)
+            .withColumn("turn", F.explode(F.sequence(newest.cast("int"), oldest.cast("int"))))
+            .withColumn("decision_date", F.date_sub(today, F.col("turn") * every_days))
+            .where(F.col("next_start").isNull() | (F.col("next_start") > F.col("decision_date"))))
+    limit = F.date_add("period_end", grace_days)
+    churned = F.when(F.col("next_start") <= limit, 0).when(limit <= today, 1)
+    # A day lies in the window of one decision date at most, so use joins by number, not by range.
+    ago = F.datediff(today, "dt") - 1
+    use = (event_days(activity, valid_only=True)
+           .where((ago >= 0) & (ago % every_days < window_days))
+           .groupBy("user_id", F.floor(ago / every_days).cast("int").alias("turn"))
+           .agg(F.count("*").alias("active_days"), F.sum("app_opens").alias("opens"),
+                F.sum("lessons_started").alias("lessons")))
+    # A trial's green flag is known once its seven days are over.
+    green = (trials.where(F.col("trial_green_cohort_users") == "Yes").groupBy("user_id")
+             .agg(F.date_add(F.min("trial_payment_date"), 7).alias("green_from")))
+    count = lambda name: F.coalesce(name, F.lit(0)).cast("double")
+    return rows.join(use, ["user_id", "turn"], "left").join(green, "user_id", "left").select(
+        "user_id", "payment_id", "decision_date", "period_end", churned.alias("churned"),
+        limit.alias("outcome_date"), count("active_days").alias("active_days"),
+        F.log1p(count("opens")).alias("opens"), F.log1p(count("lessons")).alias("lessons"),
+        F.log1p("plan_days").alias("plan_len"),
+        F.log1p(F.datediff("period_end", "decision_date")).alias("days_left"),
+        F.log1p("payment_no").alias("payment_no"),
+        F.coalesce((F.col("green_from") <= F.col("decision_date")).cast("double"), F.lit(0.0))
+        .alias("green"))
+
+
 def churn_risk_model(payments: DataFrame, activity: DataFrame, trials: DataFrame, as_of,
                      grace_days: int = 7, window_days: int = 14,
                      holdout_days: int = 28) -> DataFrame:
-    """Probability that a paid subscription period ends without renewal.
-
-    A period is one paid-plan payment covering ``duration`` days.  It churned
-    when the user makes no further paid-plan payment by ``grace_days`` after
-    its end.  Features: app activity in the ``window_days`` before the end
-    (active days, opens, lessons), plan length, payment count so far, and
-    the trial green flag.  Periods whose outcome is known by ``as_of`` are
-    labelled; the model trains on those ending before the last
-    ``holdout_days`` and scores every period, open ones included.
+    """Probability that a paid plan ends without renewal, as judged on a decision date.
+
+    Rows are those of `churn_snapshots`; the ones dated `as_of` are the plans running now. The
+    model learns from outcomes settled `holdout_days` before `as_of`; ``held_out`` marks the
+    rows it never saw. Without two kinds of outcome to learn from, scores are null.
     """
     as_of = resolve_as_of(None, as_of)
-    paid = payments.where(is_paid_plan()).dropDuplicates(["payment_id"])
-    length = F.coalesce(F.expr("try_cast(trim(duration) AS INT)"), F.lit(30))
-    periods = paid.select("payment_id", "user_id", F.to_date("created_at_ist").alias("start"),
-                          length.alias("plan_days")).withColumn(
-        "period_end", F.date_add("start", F.col("plan_days")))
-    w = Window.partitionBy("user_id").orderBy("start", "payment_id")
-    periods = (periods.withColumn("next_start", F.lead("start").over(w))
-               .withColumn("payment_no", F.row_number().over(w)))
-    known = F.date_add("period_end", grace_days) <= F.lit(as_of)
-    renewed = F.col("next_start").isNotNull() & (
-        F.col("next_start") <= F.date_add("period_end", grace_days))
-    periods = periods.withColumn("label", F.when(renewed, 0).when(known, 1))
-    days = event_days(activity, valid_only=True).select(
-        "user_id", "dt", "app_opens", "lessons_started")
-    eng = (periods.select("payment_id", "user_id", "period_end").join(days, "user_id")
-           .where(F.col("dt").between(F.date_sub("period_end", window_days), F.col("period_end")))
-           .groupBy("payment_id").agg(F.count(F.lit(1)).alias("active_days"),
-                                      F.sum("app_opens").alias("opens"),
-                                      F.sum("lessons_started").alias("lessons")))
-    green = trials.groupBy("user_id").agg(
-        F.max(F.coalesce((F.col("trial_green_cohort_users") == "Yes").cast("double"),
-                         F.lit(0.0))).alias("green"))
-    cutoff = as_of - _dt.timedelta(days=grace_days + holdout_days)
-    data = (periods.join(eng, "payment_id", "left").join(green, "user_id", "left").select(
-        "user_id", "payment_id", "period_end", "label",
-        F.coalesce("active_days", F.lit(0)).cast("double").alias("active_days"),
-        F.log1p(F.coalesce("opens", F.lit(0))).alias("opens"),
-        F.log1p(F.coalesce("lessons", F.lit(0))).alias("lessons"),
-        F.log1p(F.col("plan_days")).alias("plan_len"),
-        F.log1p(F.col("payment_no")).alias("payment_no"),
-        F.coalesce("green", F.lit(0.0)).alias("green"),
-        (F.col("period_end") > F.lit(cutoff)).alias("held_out")))
-    feats = ["active_days", "opens", "lessons", "plan_len", "payment_no", "green"]
+    settled = F.lit(as_of - _dt.timedelta(days=holdout_days))
+    data = churn_snapshots(payments, activity, trials, as_of, grace_days, window_days).withColumn(
+        "held_out", F.col("outcome_date") > settled)
     pipe = Pipeline(stages=[
-        VectorAssembler(inputCols=feats, outputCol="features"),
-        LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=0.01)])
-    train = (data.where(F.col("label").isNotNull() & ~F.col("held_out"))
-             .persist(StorageLevel.MEMORY_AND_DISK))
+        VectorAssembler(inputCols=CHURN_FEATURES, outputCol="features"),
+        LogisticRegression(featuresCol="features", labelCol="churned", maxIter=100, regParam=0.01)])
+    columns = ["user_id", "payment_id", "decision_date", "period_end", "churned"]
+    train = data.where(F.col("churned").isNotNull() & ~F.col("held_out")).persist(
+        StorageLevel.MEMORY_AND_DISK)
     try:
+        if train.select("churned").distinct().count() < 2:
+            return data.select(*columns, F.lit(None).cast("double").alias("churn_score"), "held_out")
         model = pipe.fit(train)
     finally:
         train.unpersist()
     return model.transform(data).select(
-        "user_id", "payment_id", "period_end", F.col("label").cast("int").alias("churned"),
-        vector_to_array("probability")[1].alias("churn_score"), "held_out").orderBy("payment_id")
+        *columns, vector_to_array("probability")[1].alias("churn_score"), "held_out")

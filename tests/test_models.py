@@ -1,3 +1,4 @@
+import datetime as dt
 import math
 
 import numpy as np
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from growthlens.functions.special import digamma, lgamma, trigamma
 from growthlens.operators import models as md
 from growthlens.plans import model_jobs as mj
-from growthlens.sources.tables import load_table
+from growthlens.sources.tables import SCHEMAS, load_table
 from growthlens.operators.filters import lookback
 
 
@@ -90,8 +91,56 @@ def test_trial_conversion_model_beats_practice_days(spark, sf_mid):
     assert auc_model >= auc_pd - 0.01
 
 
-def test_churn_risk_model_shape(spark, sf_mid):
+def _plans(spark, rows):
+    """Made-up paid plans: (payment, user, day, length)."""
+    return spark.createDataFrame(
+        [(i, user, dt.datetime.combine(day, dt.time(9)), 50000, str(days), "SUCCESS", "UPI", "NEW", "gw_a")
+         for i, user, day, days in rows], SCHEMAS["payments"])
+
+
+def _opens(spark, rows):
+    """Made-up app opens: (user, day)."""
+    return spark.createDataFrame(
+        [(i, user, "app_open", *[dt.datetime.combine(day, dt.time(8))] * 2, None, None, None)
+         for i, (user, day) in enumerate(rows)], SCHEMAS["activity"])
+
+
+def test_churn_rows_know_only_what_came_before(spark):
+    as_of = dt.date(2026, 3, 5)
+    day = lambda n: as_of - dt.timedelta(days=n)
+    no_trials = spark.createDataFrame([], SCHEMAS["trials"])
+    plans = _plans(spark, [(1, 7, day(70), 30), (2, 7, day(36), 90), (3, 8, day(40), 30), (4, 9, day(30), 30)])
+    opens = _opens(spark, [(7, day(57)), (7, day(56)), (7, day(28)), (7, day(14)), (7, day(15)),
+                           (7, day(1)), (7, day(0))])
+    found = {(r.payment_id, (as_of - r.decision_date).days): (r.churned, r.active_days)
+             for r in md.churn_snapshots(plans, opens, no_trials, as_of).collect()}
+    assert found == {(1, 56): (0, 1.0), (2, 28): (None, 0.0), (2, 0): (None, 2.0), (3, 28): (1, 0.0),
+                     (4, 28): (None, 0.0)}
+
+
+def test_churn_model_finds_users_who_stopped(spark):
+    as_of, rng = dt.date(2026, 3, 5), np.random.default_rng(5)
+    plans, opens = [], []
+    for user in range(300):
+        start = as_of - dt.timedelta(days=int(rng.integers(31, 200)))
+        keen = user % 2 == 0
+        while start < as_of:
+            plans.append((len(plans), user, start, 30))
+            opens += [(user, start + dt.timedelta(days=n)) for n in range(30) if rng.random() < (0.6 if keen else 0.1)]
+            start += dt.timedelta(days=30)
+            if not keen:
+                break
+    scored = md.churn_risk_model(_plans(spark, plans), _opens(spark, opens),
+                                 spark.createDataFrame([], SCHEMAS["trials"]), as_of)
+    mean = lambda rows: np.mean([r.churn_score for r in rows])
+    held = scored.where("held_out and churned is not null").collect()
+    assert mean([r for r in held if r.churned]) > mean([r for r in held if not r.churned]) + 0.3
+    running = scored.where(F.col("decision_date") == F.lit(as_of)).collect()
+    assert running and all(r.churned is None and r.period_end > as_of for r in running)
+
+
+def test_churn_scores_of_given_plans(spark, sf_mid):
     out = mj.churn_risk_model(spark, sf_mid, as_of="2026-03-05")
-    assert out.count() == out.select("payment_id").distinct().count()
-    assert out.where((F.col("churn_score") < 0) | (F.col("churn_score") > 1)).count() == 0
-    assert out.where(F.col("churned").isNotNull()).count() > 0
+    assert out.count() == out.select("payment_id", "decision_date").distinct().count()
+    assert out.where("churn_score is null or churn_score < 0 or churn_score > 1").count() == 0
+    assert out.where("decision_date >= period_end").count() == 0
