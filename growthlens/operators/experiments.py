@@ -186,22 +186,99 @@ def _with_control(summary: DataFrame) -> DataFrame:
             .withColumn("has_control", F.max(is_c.cast("int")).over(w) == 1))
 
 
-def ab_significance(summary: DataFrame, alpha: float = 0.05) -> DataFrame:
-    """Pooled two-proportion z-test of each arm's payment rate against control.
-
-    Two-sided, without correction for several arms; NULL when either arm has
-    no installs or the pooled variance is 0.
-    """
+def _tested_arms(summary: DataFrame) -> DataFrame:
+    """Arms with control's counts ``x0, n0`` and the unrounded ``z`` of their difference."""
     s = _with_control(summary).where(F.col("has_control") & (F.col("arm") != CONTROL))
     x1, n1 = F.col("payments").cast("double"), F.col("installs").cast("double")
     x0, n0 = F.col("x0").cast("double"), F.col("n0").cast("double")
     p = (x1 + x0) / (n1 + n0)
     var = p * (F.lit(1.0) - p) * (F.lit(1.0) / n1 + F.lit(1.0) / n0)
     ok = (n1 > 0) & (n0 > 0) & (var > 0)
-    z = F.when(ok, (x1 / n1 - x0 / n0) / F.sqrt(var))
-    pv = F.round(normal_two_sided_p(z), 4)
-    return s.select("experiment", "arm", F.round(z, 3).alias("z"), pv.alias("p_value"),
-                    (pv < F.lit(alpha)).alias("significant")).orderBy("experiment", "arm")
+    return s.withColumn("z", F.when(ok, (x1 / n1 - x0 / n0) / F.sqrt(var)))
+
+
+def ab_significance(summary: DataFrame, alpha: float = 0.05) -> DataFrame:
+    """Pooled two-proportion z-test of each arm's payment rate against control.
+
+    Two-sided, without correction for several arms; NULL when either arm has
+    no installs or the pooled variance is 0.
+    """
+    pv = F.round(normal_two_sided_p(F.col("z")), 4)
+    return _tested_arms(summary).select(
+        "experiment", "arm", F.round("z", 3).alias("z"), pv.alias("p_value"),
+        (pv < F.lit(alpha)).alias("significant")).orderBy("experiment", "arm")
+
+
+def experiment_readout(summary: DataFrame, revenue_by_arm: DataFrame,
+                       alpha: float = 0.05) -> DataFrame:
+    """Which arms to ship: lift, corrected significance, revenue per user and a verdict per arm.
+
+    P-values are corrected for all arms tested (Benjamini-Hochberg). Experiments whose users
+    were not split evenly are ``invalid``; other arms are ``winner``, ``loser`` or ``open``.
+    `summary` is that of `ab_experiment_summary`, `revenue_by_arm` that of `ab_revenue_by_arm`.
+    """
+    arms = _tested_arms(summary).withColumn("p", normal_two_sided_p(F.col("z")))
+    # As many rows as there are arms, so one task can order them.
+    everyone = Window.partitionBy(F.col("p").isNull())
+    upward = everyone.orderBy("p", "experiment", "arm")
+    arms = (arms.withColumn("scaled", F.col("p") * F.count("p").over(everyone)
+                            / F.row_number().over(upward))
+            .withColumn("adjusted", F.min("scaled").over(
+                upward.rowsBetween(Window.currentRow, Window.unboundedFollowing))))
+    arpu = revenue_by_arm.select("experiment", "arm", "arpu")
+    control = arpu.where(F.col("arm") == CONTROL).select("experiment", F.col("arpu").alias("arpu_0"))
+    uneven = ab_sample_ratio_check(summary).select("experiment", "mismatch")
+    gain = F.col("payments") * F.col("n0") > F.col("x0") * F.col("installs")
+    verdict = (F.when(F.col("mismatch"), "invalid")
+               .when(F.col("adjusted") < alpha, F.when(gain, "winner").otherwise("loser"))
+               .otherwise("open"))
+    return (arms.join(arpu, ["experiment", "arm"], "left").join(control, "experiment", "left")
+            .join(uneven, "experiment", "left")
+            .select("experiment", "arm", relative_lift("payments", "installs", "x0", "n0")
+                    .alias("lift_pct"), F.round("p", 4).alias("p_value"),
+                    F.round("adjusted", 3).alias("adjusted_p"),
+                    diff("arpu", "arpu_0").alias("arpu_diff"), verdict.alias("verdict")))
+
+
+def ab_interactions(funnel: DataFrame, as_of, days: int = 90) -> DataFrame:
+    """Whether an arm's gain over control depends on the user's arm in another experiment.
+
+    Rows are summed by assignment text first, so pairs of experiments are formed once for each
+    combination of arms in use, not for each row.
+    """
+    sums = (lookback(funnel, "install_date", days, as_of).where(F.col("test_bucket").isNotNull())
+            .groupBy("test_bucket").agg(F.sum("installs").alias("installs"),
+                                        F.sum("payments").alias("payments")))
+    first = assignments(sums, keep=["test_bucket", "installs", "payments"]).select(
+        F.col("experiment").alias("experiment_a"), F.col("arm").alias("arm_a"), "test_bucket",
+        "installs", "payments")
+    cells = (assignments(first, keep=["experiment_a", "arm_a", "installs", "payments"])
+             .where("experiment_a < experiment")
+             .groupBy("experiment_a", "arm_a", F.col("experiment").alias("experiment_b"),
+                      F.col("arm").alias("arm_b"))
+             .agg(F.sum("installs").cast("double").alias("n"), F.sum("payments").alias("x"))
+             .where("n > 0").withColumn("r", F.col("x") / F.col("n"))
+             .withColumn("v", F.col("r") * (1 - F.col("r")) / F.col("n")))
+    pair, in_a, in_b = ["experiment_a", "experiment_b"], F.col("arm_a"), F.col("arm_b")
+
+    def of_control(own, name: str):
+        """Rate and variance of the cell whose other arm, or both, is control."""
+        window = Window.partitionBy(*pair, *own)
+        hit = (in_b if name == "b" else in_a) == CONTROL
+        hit = hit & (in_b == CONTROL) if name == "ab" else hit
+        return F.max(F.when(hit, F.struct("r", "v"))).over(window)
+
+    cells = (cells.withColumn("control_b", of_control(["arm_a"], "b"))
+             .withColumn("control_a", of_control(["arm_b"], "a"))
+             .withColumn("controls", of_control([], "ab"))
+             .where((in_a != CONTROL) & (in_b != CONTROL)).dropna(subset=["control_b", "control_a", "controls"]))
+    d = F.col("r") - F.col("control_b.r") - F.col("control_a.r") + F.col("controls.r")
+    v = F.col("v") + F.col("control_b.v") + F.col("control_a.v") + F.col("controls.v")
+    z = F.when(v > 0, d / F.sqrt(v))
+    return cells.select("experiment_a", "arm_a", "experiment_b", "arm_b",
+                        F.col("n").cast("long").alias("installs"),
+                        F.round(100 * d, 2).alias("interaction_pp"), F.round(z, 3).alias("z"),
+                        F.round(normal_two_sided_p(z), 4).alias("p_value"))
 
 
 def ab_lift(summary: DataFrame) -> DataFrame:

@@ -159,8 +159,8 @@ def payment_method_group(col="payment_method") -> Column:
 
 
 def normalised_event(col="event") -> Column:
-    """Event name trimmed and lower-cased ('app_open ' and 'App_Open' are 'app_open')."""
-    return F.lower(F.trim(_c(col)))
+    """Event name without white space around it, lower-cased ('App_Open ' is 'app_open')."""
+    return F.lower(F.btrim(_c(col), F.lit(" \t\n\r\f\v")))
 
 
 # Events before this date come from devices with a reset clock.

@@ -6,10 +6,10 @@ aggregates are joined (full outer), so the joins never touch raw rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from growthlens.functions.dates import week_start
+from growthlens.functions.dates import month_index, month_start, week_start
 from growthlens.functions.rates import ratio, rate
 from growthlens.functions.sql_text import rate_sql, ratio_sql
 from growthlens.operators.filters import is_billable, lookback
@@ -74,6 +74,41 @@ def channel_economics(ad_spend: DataFrame, funnel: DataFrame, acquisitions: Data
                     ratio("revenue", "spend", 2).alias("roas")).orderBy("week_start", "channel")
 
 
+def channel_payback(ad_spend: DataFrame, acquisitions: DataFrame, payments: DataFrame,
+                    as_of) -> DataFrame:
+    """How much of each channel's monthly ad spend its users have paid back, month after month.
+
+    Users belong to the month and channel of their first install. A row counts their billable
+    payments from the install day to the end of month ``month_offset``; only months before that
+    of `as_of` are listed.
+    """
+    spend = (latest_ad_spend(ad_spend).where("channel is not null and spend is not null")
+             .groupBy(month_start("dt").alias("cohort_month"), _channel("channel").alias("channel"))
+             .agg(F.sum("spend").alias("spend")).where("spend > 0"))
+    users = first_acquisitions(acquisitions).where("channel is not null").select(
+        "user_id", "install_date", month_start("install_date").alias("cohort_month"),
+        _channel("channel").alias("channel"))
+    cohorts = users.groupBy("cohort_month", "channel").agg(F.count("*").alias("users"))
+    # A day's payments of one user are one row before the join.
+    paid = (payments.where(is_billable()).dropDuplicates(["payment_id"])
+            .groupBy("user_id", F.to_date("created_at_ist").alias("dt"))
+            .agg(F.sum(rupees()).alias("revenue")))
+    offset = (month_index("dt") - month_index("cohort_month")).cast("int")
+    earned = (users.join(paid, "user_id").where("dt >= install_date")
+              .groupBy("cohort_month", "channel", offset.alias("month_offset"))
+              .agg(F.sum("revenue").alias("revenue")))
+    last = (month_index(F.lit(as_of).cast("date")) - month_index("cohort_month") - 1).cast("int")
+    months = spend.where(last >= 0).withColumn("month_offset", F.explode(F.sequence(F.lit(0), last)))
+    so_far = (Window.partitionBy("cohort_month", "channel").orderBy("month_offset")
+              .rowsBetween(Window.unboundedPreceding, 0))
+    keys = ["cohort_month", "channel"]
+    return (months.join(cohorts, keys, "left").join(earned, [*keys, "month_offset"], "left")
+            .select(*keys, "month_offset", "spend", F.coalesce("users", F.lit(0)).alias("users"),
+                    F.coalesce(F.sum("revenue").over(so_far), F.lit(0)).alias("revenue"))
+            .select("*", rate("revenue", "spend", 1).alias("payback_pct"),
+                    (F.col("revenue") >= F.col("spend")).alias("repaid")))
+
+
 WEEKLY_GROWTH_SUMMARY_SQL = f"""
 WITH f AS (
   SELECT date_trunc('week', install_date)::DATE AS week_start, sum(installs)::BIGINT AS installs,
@@ -129,3 +164,32 @@ FROM k LEFT JOIN s USING (week_start, channel) LEFT JOIN f USING (week_start, ch
   LEFT JOIN r USING (week_start, channel)
 ORDER BY 1, 2
 """
+
+CHANNEL_PAYBACK_SQL = f"""
+WITH s AS (
+  SELECT date_trunc('month', dt)::DATE AS cohort_month, lower(trim(channel)) AS channel,
+    sum(spend)::BIGINT AS spend
+  FROM (SELECT DISTINCT * FROM ad_spend
+        QUALIFY rank() OVER (PARTITION BY dt, campaign ORDER BY pulled_at DESC) = 1)
+  WHERE channel IS NOT NULL GROUP BY 1, 2 HAVING sum(spend) > 0
+), u AS (
+  SELECT user_id, install_ts::DATE AS day, date_trunc('month', install_ts)::DATE AS cohort_month,
+    lower(trim(channel)) AS channel
+  FROM acquisitions
+  QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY install_ts, channel NULLS LAST) = 1
+), p AS (
+  SELECT DISTINCT * FROM payments WHERE status IN ('SUCCESS', 'REFUNDED') AND amount > 100
+    AND (payment_method IS NULL OR payment_method <> 'ADMIN_GRANT')
+), m AS (
+  SELECT s.*, k::INT AS month_offset, (cohort_month + to_months(k::INT + 1))::DATE AS before
+  FROM s, range(0, 1200) AS r(k) WHERE cohort_month + to_months(k::INT) < date_trunc('month', DATE '$as_of')
+), r AS (
+  SELECT cohort_month, channel, month_offset, spend,
+    (SELECT count(*) FROM u WHERE u.cohort_month = m.cohort_month AND u.channel = m.channel) AS users,
+    coalesce((SELECT sum(amount // 100) FROM u JOIN p USING (user_id) WHERE u.cohort_month = m.cohort_month
+              AND u.channel = m.channel AND created_at_ist::DATE >= day AND created_at_ist < before),
+             0)::BIGINT AS revenue
+  FROM m
+)
+SELECT *, {rate_sql('revenue', 'spend', 1)} AS payback_pct, revenue >= spend AS repaid FROM r
+"""

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from growthlens.config import resolve_as_of
 from growthlens.operators import experiments as ex
 from growthlens.operators import funnel as fn
+from growthlens.operators import user_funnels as uf
 from growthlens.sources.tables import load_table
 
 
@@ -144,6 +145,21 @@ def ab_revenue_by_arm(spark: SparkSession, tables_dir: str, as_of=None) -> DataF
                                 resolve_as_of(spark, as_of))
 
 
+def experiment_readout(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    return ex.experiment_readout(_summary(spark, tables_dir, as_of),
+                                 ab_revenue_by_arm(spark, tables_dir, as_of))
+
+
+def ab_interactions(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    return ex.ab_interactions(_funnel(spark, tables_dir), resolve_as_of(spark, as_of))
+
+
+def activation_funnel(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    return uf.activation_funnel(load_table(spark, tables_dir, "acquisitions"),
+                                load_table(spark, tables_dir, "activity"),
+                                resolve_as_of(spark, as_of))
+
+
 def filter_by_value(spark: SparkSession, tables_dir: str, value="Meta") -> DataFrame:
     """Funnel rows whose channel equals ``value``; None, '' or 'all' keep every row."""
     from growthlens.operators.filters import by_select

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from growthlens.config import resolve_as_of, run_dir
 from growthlens.operators import ingest as ing
 from growthlens.operators import quality as qa
+from growthlens.operators.user_funnels import build_funnel as build_user_funnel
 from growthlens.sources.tables import SCHEMAS, load_table
 from growthlens.sources.writers import write_partitioned, write_table
 
@@ -91,3 +92,12 @@ def input_quality_report(spark: SparkSession, tables_dir: str, as_of=None,
     if thresholds:
         qa.gate(report, thresholds)
     return report
+
+
+def build_funnel(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The day-zero funnel built from users' installs, events and payments, stored by install date."""
+    out = _out(spark, "build_funnel", out_dir)
+    funnel = build_user_funnel(*[load_table(spark, tables_dir, name) for name in
+                                 ("acquisitions", "activity", "payments")])
+    write_partitioned(funnel, f"{out}/funnel", "install_date")
+    return spark.read.schema(funnel.schema).parquet(f"{out}/funnel").select(*funnel.columns)

@@ -157,3 +157,10 @@ def channel_economics(spark: SparkSession, tables_dir: str) -> DataFrame:
                                 load_table(spark, tables_dir, "funnel"),
                                 load_table(spark, tables_dir, "acquisitions"),
                                 load_table(spark, tables_dir, "payments"))
+
+
+def channel_payback(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    return gr.channel_payback(load_table(spark, tables_dir, "ad_spend"),
+                              load_table(spark, tables_dir, "acquisitions"),
+                              load_table(spark, tables_dir, "payments"),
+                              resolve_as_of(spark, as_of))
