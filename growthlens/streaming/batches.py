@@ -47,8 +47,10 @@ def write_totals(totals: DataFrame, batch_id: int, path: str) -> None:
 
     There are few totals, so each version is one file, which appears as a whole; the version
     before stays for readers until then. A replayed batch writes the same version again.
+    The totals are shuffled into that file: with ``coalesce`` one task would also have to keep
+    the state of all partitions.
     """
-    (totals.withColumn("batch_id", F.lit(batch_id).cast("long")).coalesce(1)
+    (totals.withColumn("batch_id", F.lit(batch_id).cast("long")).repartition(1)
      .write.mode("overwrite").parquet(f"{path}/turn={batch_id % 2}"))
 
 

@@ -4,6 +4,7 @@ import os
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from growthlens.operators import engagement as en
@@ -69,6 +70,14 @@ def test_stored_totals_dont_grow_with_batches(spark, odd_dir, landing, scratch_d
     assert len(files) == 2 and spark.read.parquet(out).count() <= 2 * expected.count()
 
 
+def test_totals_are_summed_in_parallel_and_stored_in_one_file(spark, scratch_dir):
+    task = F.udf(lambda _: TaskContext.get().taskAttemptId(), "long")
+    write_totals(spark.range(0, 8, 1, 4).select("id", task("id").alias("task")), 0, scratch_dir)
+    stored = spark.read.parquet(scratch_dir)
+    assert stored.count() == 8 and stored.select("task").distinct().count() == 4
+    assert len(stored.inputFiles()) == 1
+
+
 def test_replayed_batch_is_not_double_counted(spark, odd_dir, scratch_dir):
     payments = load_table(spark, odd_dir, "payments")
     out = f"{scratch_dir}/rev"
