@@ -1,9 +1,10 @@
 """Input validation report: repeated, late, malformed and orphan rows per table.
 
 Each table is scanned once: its checks are ``count_if`` columns of one
-aggregate, and repeated rows are total rows minus distinct rows.  The
-per-table rows are then stacked into one small report that a scheduler can
-gate on before publishing reports.
+aggregate, and repeated rows are total rows minus distinct rows.  A digest
+stands for a row's texts there, so that long ones are neither shuffled nor
+held.  The per-table rows are then stacked into one small report that a
+scheduler can gate on before publishing reports.
 """
 
 from __future__ import annotations
@@ -12,8 +13,10 @@ import datetime as _dt
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from growthlens.config import resolve_as_of
+from growthlens.functions.partitions import partitions_for
 from growthlens.functions.rates import rate
 from growthlens.operators.filters import valid_event
 from growthlens.sources.tables import FUNNEL_COUNTS
@@ -28,11 +31,29 @@ class QualityCheckFailed(RuntimeError):
     """Raised by ``gate`` when a check's bad share exceeds its threshold."""
 
 
-def _table_checks(name: str, df: DataFrame, checks: dict[str, Column]) -> DataFrame:
-    row = F.struct(*[F.col(c) for c in df.columns if not c.startswith("_")])
-    totals = df.agg(F.count(F.lit(1)).alias("total_rows"),
-                    F.count_distinct(row).alias("distinct_rows"),
-                    *[F.count_if(F.coalesce(c, F.lit(False))).alias(k) for k, c in checks.items()])
+def _row_key(table: DataFrame) -> Column:
+    """Equal for equal rows only: a row's values, with one SHA-256 in place of all its texts.
+
+    Each text goes in with its length, so that no two rows' texts read the same.
+    """
+    texts = [f.name for f in table.schema.fields if f.dataType == StringType()]
+    values = [F.col(c) for c in table.columns if c not in texts]
+    if texts:
+        values.append(F.unhex(F.sha2(F.concat(*[
+            F.coalesce(F.concat(F.octet_length(c).cast("string"), F.lit(":"), F.col(c)), F.lit("-"))
+            for c in texts]), 256)).alias("texts"))
+    return F.struct(*values)
+
+
+def _table_checks(name: str, table: DataFrame, checks: dict[str, Column],
+                  joined: DataFrame | None = None) -> DataFrame:
+    """The checks of one table, or of its rows ``joined`` to what a check needs."""
+    rows = (table if joined is None else joined).select(
+        _row_key(table).alias("_row"),
+        *[F.coalesce(c, F.lit(False)).alias(k) for k, c in checks.items()])
+    totals = rows.repartition(partitions_for(table), "_row").agg(
+        F.count(F.lit(1)).alias("total_rows"), F.count_distinct("_row").alias("distinct_rows"),
+        *[F.count_if(k).alias(k) for k in checks])
     items = [F.struct(F.lit("repeated").alias("check_name"),
                       (F.col("total_rows") - F.col("distinct_rows")).alias("bad_rows"))]
     items += [F.struct(F.lit(k).alias("check_name"), F.col(k).alias("bad_rows")) for k in checks]
@@ -59,7 +80,8 @@ def input_quality_report(tables: dict[str, DataFrame], as_of) -> DataFrame:
             "null_amount": F.col("amount").isNull(),
             "unknown_status": ~F.coalesce(F.col("status").isin(KNOWN_STATUSES), F.lit(False)),
             "future": F.col("created_at_ist") >= F.lit(future).cast("timestamp_ntz")}),
-        _table_checks("payment_updates", updates, {"orphan": F.col("_known").isNull()}),
+        _table_checks("payment_updates", tables["payment_updates"],
+                      {"orphan": F.col("_known").isNull()}, joined=updates),
         _table_checks("trials", tables["trials"], {
             "bad_green_flag": ~F.coalesce(
                 F.col("trial_green_cohort_users").isin(GREEN_FLAGS), F.lit(False))}),

@@ -1,12 +1,14 @@
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from growthlens.operators import filters as flt
 from growthlens.operators import ingest as ing
+from growthlens.operators.quality import input_quality_report
 from growthlens.plans import funnel_jobs, ingest_jobs, payment_jobs
-from growthlens.sources.tables import load_table
+from growthlens.sources.tables import SCHEMAS, load_table
 
 from compare import assert_same, duck_rows, rows_of
 
@@ -123,3 +125,19 @@ def test_input_quality_report_counts(spark, odd_dir):
     _, e = duck_rows(odd_dir, "SELECT count(*) FROM activity WHERE received_at > ts + INTERVAL 1 DAY")
     assert rows[("activity", "late")]["bad_rows"] == e[0][0]
     assert len(rows) == 17
+
+
+def test_repeated_rows_are_counted_without_shuffling_their_texts(spark, capsys):
+    # Made-up events: texts that only differ in where they end, or in a null; one row comes twice.
+    at = dt.datetime(2026, 3, 1)
+    texts = [("a", "b", "c"), ("ab", "", "c"), ("a", None, "c"), (None, "a", "c"), ("a", "-", "c"),
+             ("a", "1:b", "c"), ("a", "b", "c")]
+    events = spark.createDataFrame([(1, 1, "app_open", at, at, *t) for t in texts],
+                                   SCHEMAS["activity"])
+    tables = {name: spark.createDataFrame([], schema) for name, schema in SCHEMAS.items()}
+    report = input_quality_report(tables | {"activity": events}, dt.date(2026, 3, 5))
+    found = report.where("table_name = 'activity' AND check_name = 'repeated'").first()
+    assert (found["bad_rows"], found["total_rows"]) == (1, 7)
+    report.explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput.*", capsys.readouterr().out)
+    assert shuffled and not any("props" in line for line in shuffled)
