@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from growthlens.config import resolve_as_of
+from growthlens.functions.partitions import partitions_for
 from growthlens.functions.rates import rate
 from growthlens.functions.sql_text import rate_sql
 from growthlens.operators.filters import normalised_event, valid_event
@@ -36,7 +37,8 @@ def event_days(activity: DataFrame, valid_only: bool = True) -> DataFrame:
     """
     a = activity.where(valid_event()) if valid_only else activity
     ev = normalised_event()
-    d = a.select("event_id", "user_id", "ts", ev.alias("event")).dropDuplicates(["event_id"])
+    d = (a.select("event_id", "user_id", "ts", ev.alias("event"))
+         .repartition(partitions_for(activity), "event_id").dropDuplicates(["event_id"]))
     e = F.col("event")
     return d.groupBy("user_id", F.to_date("ts").alias("dt")).agg(
         F.count(F.lit(1)).alias("events"),

@@ -1,10 +1,14 @@
 """Plan shape: filters reach the scan, columns are pruned, no Python in SQL-expressible reports."""
 
+import re
+
 import pytest
 
+from growthlens.operators.engagement import user_activity_days
 from growthlens.plans import cohort_jobs as cj
 from growthlens.plans import funnel_jobs as fj
 from growthlens.plans import payment_jobs as pj
+from growthlens.sources.tables import load_table
 
 
 def _plan(df) -> str:
@@ -60,3 +64,13 @@ def test_aggregates_are_partial_before_the_shuffle(spark, sf_small):
                                      (pj.subscriber_tenure, "payment_id")])
 def test_reports_that_copies_cannot_change_read_no_row_key(spark, sf_small, job, key):
     assert key not in _plan(job(spark, sf_small))
+
+
+def test_more_input_is_deduplicated_in_more_partitions(spark, sf_small):
+    events = load_table(spark, sf_small, "activity")
+    for copies in (1, 3):
+        many = events
+        for _ in range(copies - 1):
+            many = many.unionAll(events)
+        parts = re.findall(r"hashpartitioning\(event_id#\d+L, (\d+)\)", _plan(user_activity_days(many)))
+        assert {int(n) for n in parts} == {4 * copies * events.rdd.getNumPartitions()}
